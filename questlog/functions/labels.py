@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 # Characters deleted from a label; '/' becomes a space.
 LABEL_DELETED = "()',<>:[]"
 
-EMPTY_LIST = F.array().cast("array<string>")
+
+def empty_list() -> Column:
+    """An empty array<string>."""
+    return F.array().cast("array<string>")
 
 
 def normalize_label(label: Column) -> Column:
@@ -35,7 +38,7 @@ def list_from_text(text: Column) -> Column:
     as_json = F.regexp_replace(text, r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})", r"$1\\u00$2")
     parsed = F.from_json(as_json, "array<string>",
                          {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true"})
-    return F.coalesce(parsed, EMPTY_LIST)
+    return F.coalesce(parsed, empty_list())
 
 
 def python_list_text(labels: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from questlog.functions.labels import EMPTY_LIST, normalize_label_list
+from questlog.functions.labels import empty_list, normalize_label_list
 
 NUMERIC_FEATURES = ["playtime_hours", "achievement_progress", "reviews_percent"]
 LIST_FEATURES = ["platforms", "tags"]
@@ -43,16 +43,16 @@ def build_games_data(library: DataFrame, wishlist: DataFrame, played: DataFrame,
         F.max("progress").alias("achievement_progress"),
         F.min_by("all_reviews_percent", "steam_appid").alias("reviews_percent"),
         F.min_by("short_description", "steam_appid").alias("_store_description"),
-        F.array_distinct(F.flatten(F.collect_list(F.coalesce("labels", EMPTY_LIST)))).alias("_labels"),
+        F.array_distinct(F.flatten(F.collect_list(F.coalesce("labels", empty_list())))).alias("_labels"),
         F.max("last_played").alias("last_played"),
     )
     facts = catalog.select("igdb_id", F.col("name").alias("title"), "platforms", "summary",
-                           F.concat(F.coalesce("genres", EMPTY_LIST), F.coalesce("themes", EMPTY_LIST),
-                                    F.coalesce("keywords", EMPTY_LIST)).alias("_catalog_labels"))
+                           F.concat(F.coalesce("genres", empty_list()), F.coalesce("themes", empty_list()),
+                                    F.coalesce("keywords", empty_list())).alias("_catalog_labels"))
     rated = ratings.select("account_id", "igdb_id", "personal_rating")
     out = games.join(facts, "igdb_id", "left").join(rated, ["account_id", "igdb_id"], "left")
     description = F.when(F.length("_store_description") > 0, F.col("_store_description")).otherwise(F.col("summary"))
-    tags = F.array_sort(F.array_distinct(F.concat("_labels", F.coalesce("_catalog_labels", EMPTY_LIST))))
+    tags = F.array_sort(F.array_distinct(F.concat("_labels", F.coalesce("_catalog_labels", empty_list()))))
     return out.select(
         "account_id", "igdb_id", "steam_appid", "ps_np_title_id", "playtime_hours", "achievement_progress",
         "reviews_percent", description.alias("description"), "platforms", tags.alias("tags"), "title",
@@ -65,7 +65,7 @@ def fill_defaults(games: DataFrame) -> DataFrame:
         "account_id", "igdb_id",
         *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in NUMERIC_FEATURES],
         F.coalesce("description", F.lit("")).alias("description"),
-        *[F.coalesce(F.col(c), EMPTY_LIST).alias(c) for c in LIST_FEATURES],
+        *[F.coalesce(F.col(c), empty_list()).alias(c) for c in LIST_FEATURES],
         "personal_rating",
     )
 
