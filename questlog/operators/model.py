@@ -23,11 +23,18 @@ TOP_K = 25
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """Tree settings; XGBoost-like depth and step, with few rounds to keep fits short."""
-
-    max_iter: int = 20
-    max_depth: int = 6
-    step_size: float = 0.3
+    """Tree settings, regularized for the few ratings one person gives.
+
+    Shallow-ish trees, at least 20 rows per leaf and 80% row subsampling beat
+    predicting the mean on held-out ratings, where unregularized depth-6
+    trees with step 0.3 overfit; 15 rounds keep a fit to a few seconds.
+    """
+
+    max_iter: int = 15
+    max_depth: int = 5
+    step_size: float = 0.15
+    min_instances_per_node: int = 20
+    subsampling_rate: float = 0.8
     seed: int = 42
 
 
@@ -62,7 +69,8 @@ def fit(train: DataFrame, vocab: dict[str, list[str]], settings: ModelSettings =
     stages.append(VectorAssembler(inputCols=inputs, outputCol="_features"))
     stages.append(GBTRegressor(featuresCol="_features", labelCol="personal_rating", predictionCol="pred",
                                lossType="squared", maxIter=settings.max_iter, maxDepth=settings.max_depth,
-                               stepSize=settings.step_size, seed=settings.seed))
+                               stepSize=settings.step_size, minInstancesPerNode=settings.min_instances_per_node,
+                               subsamplingRate=settings.subsampling_rate, seed=settings.seed))
     return FittedModel(Pipeline(stages=stages).fit(train), names)
 
 
