@@ -67,16 +67,23 @@ def word_ones(length: Column) -> Column:
 
 
 def lcs_length(a_len: Column, a_masks: Column, b: Column) -> Column:
-    """LCS length of ``a`` (given as its length and position masks) and ``b``."""
+    """LCS length of ``a`` (given as its length and position masks) and ``b``.
+
+    Up to 62 characters the row is one bigint; longer strings use words.
+    Only the branch a row needs is evaluated.
+    """
     ones = word_ones(a_len)
-    zeros = F.transform(ones, lambda _: _zero())
-    b_masks = F.transform(chars(b), lambda ch: F.coalesce(F.try_element_at(a_masks, ch), zeros))
+    b_chars = chars(b)
 
-    def one_word(v: Column, m: Column) -> Column:
-        u = F.get(v, 0).bitwiseAND(F.get(m, 0))
-        return F.array((F.get(v, 0) + u).bitwiseOR(F.get(v, 0) - u).bitwiseAND(F.get(ones, 0)))
+    one_mask = F.transform_values(a_masks, lambda _, words: F.get(words, 0))
+    one_ones = _bit(a_len) - 1
+    single = F.aggregate(
+        F.transform(b_chars, lambda ch: F.coalesce(F.try_element_at(one_mask, ch), _zero())), one_ones,
+        lambda v, m: (v + v.bitwiseAND(m)).bitwiseOR(v - v.bitwiseAND(m)).bitwiseAND(one_ones))
+
+    zeros = F.transform(ones, lambda _: _zero())
 
-    def many_words(v: Column, m: Column) -> Column:
+    def step_words(v: Column, m: Column) -> Column:
         def step(acc: Column, w: Column) -> Column:
             vw = F.get(v, w)
             u = vw.bitwiseAND(F.get(m, w))
@@ -88,10 +95,10 @@ def lcs_length(a_len: Column, a_masks: Column, b: Column) -> Column:
         start = F.struct(F.array().cast("array<bigint>").alias("words"), _zero().alias("carry"))
         return F.aggregate(F.sequence(F.lit(0), F.size(v) - 1), start, step)["words"]
 
-    v = F.aggregate(
-        b_masks, ones,
-        lambda v, m: F.when(F.size(v) == 1, one_word(v, m)).otherwise(many_words(v, m)))
-    ones_left = F.aggregate(v, F.lit(0), lambda acc, w: acc + F.bit_count(w))
+    words = F.aggregate(
+        F.transform(b_chars, lambda ch: F.coalesce(F.try_element_at(a_masks, ch), zeros)), ones, step_words)
+    ones_left = F.when(a_len <= WORD_BITS, F.bit_count(single)).otherwise(
+        F.aggregate(words, F.lit(0), lambda acc, w: acc + F.bit_count(w)))
     return a_len - ones_left
 
 
@@ -114,14 +121,17 @@ def ratio(lcs: Column, a: Column, b: Column) -> Column:
 
 
 def score_pairs(pairs: DataFrame, a: str, b: str, out: str = "score") -> DataFrame:
-    """Add the similarity score of columns ``a`` and ``b`` to distinct pairs.
+    """Add the similarity score of columns ``a`` and ``b`` to every row.
 
     Position masks are built once per distinct ``a`` value and joined back,
-    so a title with many candidates is prepared once.
+    so a title with many candidates is prepared once. The LCS length is
+    its own column before the score uses it: the score refers to it several
+    times, and Spark does not share repeated higher-order expressions.
     """
     a_vals = (pairs.select(a).distinct()
               .withColumn("_a_len", F.length(a))
               .withColumn("_a_masks", position_masks(F.col(a))))
     return (pairs.join(a_vals, a)
-            .withColumn(out, ratio(lcs_length(F.col("_a_len"), F.col("_a_masks"), F.col(b)), F.col(a), F.col(b)))
-            .drop("_a_len", "_a_masks"))
+            .withColumn("_lcs", lcs_length(F.col("_a_len"), F.col("_a_masks"), F.col(b)))
+            .withColumn(out, ratio(F.col("_lcs"), F.col(a), F.col(b)))
+            .drop("_a_len", "_a_masks", "_lcs"))

@@ -1,8 +1,10 @@
 """Ingest: flatten each key's counted response into table rows.
 
 Each function takes a raw landed table and returns rows keyed like the
-stored tables. Bodies are parsed with declared schemas after the counted
-response is chosen, so only one response per key is ever parsed.
+stored tables. Bodies are parsed with declared schemas on the map side,
+into the few typed columns the job needs, before the per-key choice of the
+counted response: the shuffle behind that choice then moves those columns
+instead of response texts that run to hundreds of kilobytes.
 """
 
 from __future__ import annotations
@@ -17,11 +19,6 @@ from questlog.sources import schemas as S
 from questlog.sources.landed import SOURCES, has_text, is_2xx, latest, usable_json
 
 
-def _counted(raw: DataFrame, name: str, condition: Column | None = None) -> DataFrame:
-    source = SOURCES[name]
-    return latest(raw, source.keys, usable_json(source) if condition is None else condition)
-
-
 def _first_by(df: DataFrame, keys: list[str], order: list[Column], nullable_key: str) -> DataFrame:
     """Keep the first row per key in ``order``; rows whose key is NULL are all kept."""
     w = Window.partitionBy(*keys).orderBy(*order)
@@ -31,9 +28,11 @@ def _first_by(df: DataFrame, keys: list[str], order: list[Column], nullable_key:
 
 def owned_games(raw_owned: DataFrame) -> DataFrame:
     """One row per game of each account's latest usable owned-games response."""
-    body = F.from_json("body", S.OWNED_BODY)
-    games = (_counted(raw_owned, "raw_owned")
-             .select("account_id", F.explode(body["response"]["games"]).alias("g")))
+    source = SOURCES["raw_owned"]
+    parsed = raw_owned.select(
+        "account_id", "fetched_at", usable_json(source).alias("_usable"),
+        F.from_json("body", S.OWNED_BODY)["response"]["games"].alias("games"))
+    games = latest(parsed, source.keys, F.col("_usable")).select("account_id", F.explode("games").alias("g"))
     return games.select(
         "account_id",
         F.col("g.appid").alias("steam_appid"),
@@ -48,17 +47,20 @@ def wishlist_pages(raw_wishlist: DataFrame) -> DataFrame:
     """Wished games from each account's pages below its first empty page.
 
     The per-page pick and the per-account 'first empty page' both need the
-    account's rows together, so the rows are hash-partitioned by account once
-    and both windows reuse that partitioning.
+    account's rows together, so the parsed pages are hash-partitioned by
+    account once and both windows reuse that partitioning.
     """
-    pages = _counted(raw_wishlist.repartition("account_id"), "raw_wishlist")
+    source = SOURCES["raw_wishlist"]
     empty = F.coalesce(
         (F.json_array_length("body") == 0) | (F.size(F.json_object_keys("body")) == 0), F.lit(False))
-    first_empty = F.min(F.when(empty, F.col("page"))).over(Window.partitionBy("account_id"))
+    parsed = raw_wishlist.select(
+        "account_id", "page", "fetched_at", usable_json(source).alias("_usable"), empty.alias("_empty"),
+        F.from_json("body", S.WISHLIST_BODY).alias("entries"))
+    pages = latest(parsed.repartition("account_id"), source.keys, F.col("_usable"))
+    first_empty = F.min(F.when(F.col("_empty"), F.col("page"))).over(Window.partitionBy("account_id"))
     kept = (pages.withColumn("_first_empty", first_empty)
             .filter(F.col("_first_empty").isNull() | (F.col("page") < F.col("_first_empty"))))
-    entries = kept.select("account_id", "page",
-                          F.explode(F.from_json("body", S.WISHLIST_BODY)).alias("app", "entry"))
+    entries = kept.select("account_id", "page", F.explode("entries").alias("app", "entry"))
     rows = entries.select(
         "account_id", "page",
         F.col("app").try_cast("long").alias("steam_appid"),
@@ -69,8 +71,10 @@ def wishlist_pages(raw_wishlist: DataFrame) -> DataFrame:
 
 def counted_played_pages(raw_played: DataFrame) -> DataFrame:
     """Each account's counted play-history pages, with the parsed body in ``b``."""
-    return (_counted(raw_played, "raw_played")
-            .select("account_id", "page", F.from_json("body", S.PLAYED_BODY).alias("b")))
+    source = SOURCES["raw_played"]
+    parsed = raw_played.select("account_id", "page", "fetched_at", usable_json(source).alias("_usable"),
+                               F.from_json("body", S.PLAYED_BODY).alias("b"))
+    return latest(parsed, source.keys, F.col("_usable")).select("account_id", "page", "b")
 
 
 def played_titles(raw_played: DataFrame) -> DataFrame:
@@ -105,8 +109,10 @@ def _names(field: Column) -> Column:
 
 def catalog_records(raw_catalog: DataFrame) -> DataFrame:
     """Latest usable catalog record per game, parsed; ``igdb_id`` is the envelope key."""
-    return (_counted(raw_catalog, "raw_catalog")
-            .select("igdb_id", F.from_json("body", S.CATALOG_BODY).alias("b")))
+    source = SOURCES["raw_catalog"]
+    parsed = raw_catalog.select("igdb_id", "fetched_at", usable_json(source).alias("_usable"),
+                                F.from_json("body", S.CATALOG_BODY).alias("b"))
+    return latest(parsed, source.keys, F.col("_usable")).select("igdb_id", "b")
 
 
 def catalog_games(raw_catalog: DataFrame) -> DataFrame:
@@ -143,63 +149,67 @@ def catalog_facts(raw_catalog: DataFrame) -> DataFrame:
 def achievement_progress(raw_achievements: DataFrame) -> DataFrame:
     """Completed, total and percent of achievements from each key's latest 2xx or 400 response."""
     source = SOURCES["raw_achievements"]
-    counted = _counted(raw_achievements, "raw_achievements",
-                       is_2xx() | (F.col("status") == source.no_data_status))
-    stats = F.from_json("body", S.ACHIEVEMENTS_BODY)["playerstats"]
-    achievements = stats["achievements"]
-    has_list = is_2xx() & F.coalesce(stats["success"], F.lit(False)) & achievements.isNotNull()
+    parsed = raw_achievements.select(
+        "account_id", "steam_appid", "fetched_at", "status",
+        F.from_json("body", S.ACHIEVEMENTS_BODY)["playerstats"].alias("stats"))
+    counted = latest(parsed, source.keys, is_2xx() | (F.col("status") == source.no_data_status))
+    achievements = F.col("stats.achievements")
+    has_list = is_2xx() & F.coalesce(F.col("stats.success"), F.lit(False)) & achievements.isNotNull()
     completed = F.aggregate(achievements, F.lit(0), lambda acc, a: acc + F.coalesce(a["achieved"], F.lit(0)))
-    total = F.size(achievements)
-    return counted.select(
+    counts = counted.select(
         "account_id", "steam_appid",
         F.when(has_list, completed).cast("int").alias("completed_achievements"),
-        F.when(has_list, total).cast("int").alias("total_achievements"),
-        F.when(has_list, percent_one_decimal(completed, total)).alias("achievement_progress"),
+        F.when(has_list, F.size(achievements)).cast("int").alias("total_achievements"),
     )
+    return counts.withColumn("achievement_progress", percent_one_decimal(
+        F.col("completed_achievements"), F.col("total_achievements")))
 
 
 def trophy_totals(raw_trophies: DataFrame) -> DataFrame:
     """First trophy set of each key's latest usable response: id, progress, earned and defined sums."""
-    body = F.from_json("body", S.TROPHIES_BODY)
-    first_set = F.get(F.get(body["titles"], 0)["trophyTitles"], 0)
+    source = SOURCES["raw_trophies"]
+    first_set = F.get(F.get(F.from_json("body", S.TROPHIES_BODY)["titles"], 0)["trophyTitles"], 0)
 
     def tier_sum(tiers: Column) -> Column:
         return tiers["bronze"] + tiers["silver"] + tiers["gold"] + tiers["platinum"]
 
-    return (_counted(raw_trophies, "raw_trophies")
-            .withColumn("_set", first_set)
-            .select(
-                "account_id", "ps_np_title_id",
-                F.col("_set.npCommunicationId").alias("ps_np_comm_id"),
-                F.col("_set.progress").cast("double").alias("trophy_weighted_progress"),
-                tier_sum(F.col("_set.earnedTrophies")).cast("int").alias("completed_trophies"),
-                tier_sum(F.col("_set.definedTrophies")).cast("int").alias("total_trophies"),
-            ))
+    parsed = (raw_trophies.withColumn("_set", first_set)
+              .select("account_id", "ps_np_title_id", "fetched_at", usable_json(source).alias("_usable"),
+                      F.col("_set.npCommunicationId").alias("ps_np_comm_id"),
+                      F.col("_set.progress").cast("double").alias("trophy_weighted_progress"),
+                      tier_sum(F.col("_set.earnedTrophies")).cast("int").alias("completed_trophies"),
+                      tier_sum(F.col("_set.definedTrophies")).cast("int").alias("total_trophies")))
+    return latest(parsed, source.keys, F.col("_usable")).select(
+        "account_id", "ps_np_title_id", "ps_np_comm_id", "trophy_weighted_progress",
+        "completed_trophies", "total_trophies")
 
 
 def store_page_facts(raw_store_pages: DataFrame) -> DataFrame:
     """Review statistics, short description and tags from each app's latest usable page.
 
-    Every page is parsed once here, however many accounts hold the app.
+    Pages are read into their six fields where they are scanned; the pick of
+    each app's latest page then shuffles those fields, not the HTML. Every
+    page is parsed once, however many accounts hold the app.
     """
-    pages = _counted(raw_store_pages, "raw_store_pages", is_2xx() & has_text("html"))
     numbers = X.review_numbers(F.col("html"))
-    n_spans = F.size(numbers)
-    recent = F.get(numbers, 0)
-    overall = F.when(n_spans == 1, F.get(numbers, 0)).otherwise(F.get(numbers, 1))
+    n_spans = F.size(F.col("_numbers"))
+    recent = F.get(F.col("_numbers"), 0)
+    overall = F.when(n_spans == 1, F.get(F.col("_numbers"), 0)).otherwise(F.get(F.col("_numbers"), 1))
 
     def number(words: Column, i: int, kind: str) -> Column:
         return F.when(n_spans == 0, F.lit(0).cast(kind)).otherwise(F.get(words, i).try_cast(kind))
 
-    return (pages.withColumn("_numbers", numbers).select(
-        "steam_appid",
+    usable = raw_store_pages.filter(is_2xx() & has_text("html"))
+    parsed = usable.withColumn("_numbers", numbers).select(
+        "steam_appid", "fetched_at",
         number(recent, 0, "double").alias("recent_reviews_percent"),
         number(recent, 1, "int").alias("recent_reviews_count"),
         number(overall, 0, "double").alias("all_reviews_percent"),
         number(overall, 1, "int").alias("all_reviews_count"),
         X.description(F.col("html")).alias("short_description"),
         X.tags(F.col("html")).alias("tags"),
-    ))
+    )
+    return latest(parsed, SOURCES["raw_store_pages"].keys).drop("fetched_at")
 
 
 def console_game_titles(played: DataFrame) -> DataFrame:

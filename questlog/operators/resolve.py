@@ -104,9 +104,13 @@ def match_by_title(titles: DataFrame, catalog: DataFrame, limit: int = MAX_CANDI
 
 
 def score_title_pairs(candidates: DataFrame) -> DataFrame:
-    """Candidates with the similarity score of (title, name); each distinct pair is scored once."""
-    pairs = candidates.select("title", "name").distinct()
-    return candidates.join(score_pairs(pairs, "title", "name"), ["title", "name"])
+    """Candidates with the similarity score of (title, name).
+
+    The score is a pure function of the two texts, so equal pairs score the
+    same wherever they appear; rows are scored in place rather than through
+    a distinct-and-join-back, which would cost two more shuffles.
+    """
+    return score_pairs(candidates, "title", "name")
 
 
 def resolve_console_titles(titles: DataFrame, scored: DataFrame) -> DataFrame:

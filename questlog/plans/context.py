@@ -4,6 +4,14 @@
 DataFrame property. Properties are lazy plans, so a job pays only for what
 it reads, and Catalyst prunes columns and pushes filters through the whole
 chain down to the Parquet scans.
+
+A few results are materialized with ``checkpoint()`` when first used: the
+title candidates and the two resolved mappings (one row per distinct app,
+title or candidate pair, far smaller than the landed data) and the
+per-account game rows. Each is read by several later steps of one job;
+without the checkpoint Spark would recompute it in every branch, and the
+checkpoint, written to the session's checkpoint folder, also survives the
+loss of the executors that computed it.
 """
 
 from __future__ import annotations
@@ -105,7 +113,7 @@ class Landing:
 
     @cached_property
     def store_resolved(self) -> DataFrame:
-        return resolve.resolve_store_appids(self.store_app_ids, self.url_matches, self.catalog_facts)
+        return resolve.resolve_store_appids(self.store_app_ids, self.url_matches, self.catalog_facts).checkpoint()
 
     @cached_property
     def console_title_names(self) -> DataFrame:
@@ -113,7 +121,7 @@ class Landing:
 
     @cached_property
     def title_candidates(self) -> DataFrame:
-        return resolve.match_by_title(self.console_title_names, self.catalog_games)
+        return resolve.match_by_title(self.console_title_names, self.catalog_games).checkpoint()
 
     @cached_property
     def scored_candidates(self) -> DataFrame:
@@ -121,7 +129,7 @@ class Landing:
 
     @cached_property
     def title_resolved(self) -> DataFrame:
-        return resolve.resolve_console_titles(self.console_title_names, self.scored_candidates)
+        return resolve.resolve_console_titles(self.console_title_names, self.scored_candidates).checkpoint()
 
     @cached_property
     def attached(self) -> DataFrame:
@@ -150,7 +158,7 @@ class Landing:
     def games_data(self) -> DataFrame:
         return features.build_games_data(self.steam_library, self.steam_wishlist, self.ps_played_titles,
                                          self.store_resolved, self.title_resolved, self.igdb_data,
-                                         self.latest_ratings)
+                                         self.latest_ratings).checkpoint()
 
     @cached_property
     def filled(self) -> DataFrame:

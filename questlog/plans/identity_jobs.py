@@ -20,7 +20,7 @@ def match_by_url(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resolve_store_appids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One catalog game (or NULL) per library or wishlist app; logs how many stay unresolved."""
-    resolved = Landing(spark, tables_dir).store_resolved.checkpoint()
+    resolved = Landing(spark, tables_dir).store_resolved
     missing = resolved.filter(F.col("igdb_id").isNull()).count()
     if missing:
         log.warning("%d store app ids have no catalog id", missing)
@@ -39,7 +39,7 @@ def score_title_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resolve_console_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most similar catalog game per console title, or NULL; logs how many stay unresolved."""
-    resolved = Landing(spark, tables_dir).title_resolved.checkpoint()
+    resolved = Landing(spark, tables_dir).title_resolved
     missing = resolved.filter(F.col("igdb_id").isNull()).count()
     if missing:
         log.warning("%d console titles have no catalog id", missing)

@@ -80,13 +80,13 @@ class Scored:
 
 
 def fit_and_score(spark: SparkSession, tables_dir: str,
-                  settings: model.ModelSettings = model.ModelSettings()) -> Scored:
+                  settings: model.ModelSettings = model.ModelSettings(), land: Landing | None = None) -> Scored:
     """Fit on the train split and predict validation and unrated rows.
 
     The learning rows are checkpointed once: the boosted trees read them
     many times, and the checkpoint also cuts the long lineage behind them.
     """
-    land = Landing(spark, tables_dir)
+    land = land or Landing(spark, tables_dir)
     rows = (land.deduped.join(land.labeled, ["account_id", "igdb_id"])
             .join(land.splits.withColumnRenamed("split", "_ml_split"), ["account_id", "igdb_id"], "left")
             .withColumn("split", F.coalesce("_ml_split", "split")).drop("_ml_split")
@@ -123,8 +123,9 @@ def recommend_unrated_games(spark: SparkSession, tables_dir: str, warehouse_root
     Stores the recommendations with the validation MAE and the top feature
     importances as one committed version, and returns the recommendations.
     """
-    s = fit_and_score(spark, tables_dir)
-    titles = Landing(spark, tables_dir).games_data.select("account_id", "igdb_id", "title")
+    land = Landing(spark, tables_dir)
+    s = fit_and_score(spark, tables_dir, land=land)
+    titles = land.games_data.select("account_id", "igdb_id", "title")
     recs = model.top_recommendations(s.unrated, titles)
     store = Warehouse(spark, warehouse_root or default_warehouse_root(spark))
     version, _ = store.commit({

@@ -82,15 +82,11 @@ def build_igdb_data(spark: SparkSession, tables_dir: str, warehouse_root: str |
 def refresh_warehouse(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Rebuild all five tables as one committed version and report their row counts.
 
-    Any constraint violation stops the run before anything is written. The
-    resolved mappings feed three of the tables, so they are checkpointed once
-    and read back rather than recomputed per table. Unresolved games are
-    logged and stored beside the tables.
+    Any constraint violation stops the run before anything is written.
+    Unresolved games are logged and stored beside the tables.
     """
     land = Landing(spark, tables_dir)
     constraints.assert_no_violations(constraints.check_constraints(candidates(land)))
-    land.store_resolved = land.store_resolved.checkpoint()
-    land.title_resolved = land.title_resolved.checkpoint()
     unresolved = resolve.unresolved_games(land.attached)
     n_unresolved = unresolved.count()
     if n_unresolved:

@@ -48,9 +48,20 @@ SOURCES: dict[str, Source] = {
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one landed or plain table with its declared schema."""
+    """Read one landed or plain table with its declared schema.
+
+    Response texts are parsed right after the scan, so a landed table that
+    arrives in fewer splits than the session can run at once (one large
+    file, one row group) is spread round-robin first; a table landed as
+    many files already scans in parallel and is left alone.
+    """
     schema = RAW_SCHEMAS.get(name) or PLAIN_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.schema(schema).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    if name in RAW_SCHEMAS:
+        parallelism = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < parallelism:
+            df = df.repartition(parallelism)
+    return df
 
 
 def is_2xx(status: Column | str = "status") -> Column:
@@ -61,13 +72,17 @@ def is_2xx(status: Column | str = "status") -> Column:
 def is_json(text: Column | str) -> Column:
     """True when the text is one well-formed JSON value (NULL and '' are not).
 
-    ``try_parse_json`` rejects objects with a repeated key, which are still
-    JSON, so objects are also accepted when their key list can be read.
+    Objects and arrays, by far the common case, are recognised by reading
+    their key list or length, which streams through the text without
+    building it; only other values fall through to ``try_parse_json``. An
+    object with a repeated key is still JSON and is accepted.
     """
     text = F.col(text) if isinstance(text, str) else text
     return F.coalesce(
-        F.try_parse_json(text).isNotNull() | F.json_object_keys(text).isNotNull(), F.lit(False)
-    )
+        F.json_object_keys(text).isNotNull()
+        | F.json_array_length(text).isNotNull()
+        | F.try_parse_json(text).isNotNull(),
+        F.lit(False))
 
 
 def has_text(text: Column | str) -> Column:
