@@ -66,21 +66,20 @@ def word_ones(length: Column) -> Column:
         lambda w: _bit(F.least(F.lit(WORD_BITS), length - w * WORD_BITS)) - 1)
 
 
-def lcs_length(a_len: Column, a_masks: Column, b: Column) -> Column:
-    """LCS length of ``a`` (given as its length and position masks) and ``b``.
+def lcs_length(a_len: Column, a_mask: Column, a_masks: Column, b: Column) -> Column:
+    """LCS length of ``a`` and ``b``, given ``a``'s length and position masks.
 
-    Up to 62 characters the row is one bigint; longer strings use words.
-    Only the branch a row needs is evaluated.
+    ``a_mask`` (one bigint per character) serves strings of up to 62
+    characters; ``a_masks`` (arrays of words) serves longer ones. Only the
+    branch a row needs is evaluated.
     """
-    ones = word_ones(a_len)
     b_chars = chars(b)
-
-    one_mask = F.transform_values(a_masks, lambda _, words: F.get(words, 0))
-    one_ones = _bit(a_len) - 1
+    one_ones = _bit(F.least(a_len, F.lit(WORD_BITS))) - 1
     single = F.aggregate(
-        F.transform(b_chars, lambda ch: F.coalesce(F.try_element_at(one_mask, ch), _zero())), one_ones,
+        F.transform(b_chars, lambda ch: F.coalesce(F.try_element_at(a_mask, ch), _zero())), one_ones,
         lambda v, m: (v + v.bitwiseAND(m)).bitwiseOR(v - v.bitwiseAND(m)).bitwiseAND(one_ones))
 
+    ones = word_ones(a_len)
     zeros = F.transform(ones, lambda _: _zero())
 
     def step_words(v: Column, m: Column) -> Column:
@@ -128,10 +127,14 @@ def score_pairs(pairs: DataFrame, a: str, b: str, out: str = "score") -> DataFra
     its own column before the score uses it: the score refers to it several
     times, and Spark does not share repeated higher-order expressions.
     """
+    masks = position_masks(F.col(a))
     a_vals = (pairs.select(a).distinct()
               .withColumn("_a_len", F.length(a))
-              .withColumn("_a_masks", position_masks(F.col(a))))
+              .withColumn("_a_masks", masks)
+              .withColumn("_a_mask", F.when(F.col("_a_len") <= WORD_BITS,
+                                            F.transform_values("_a_masks", lambda _, words: F.get(words, 0))))
+              .withColumn("_a_masks", F.when(F.col("_a_len") > WORD_BITS, F.col("_a_masks"))))
     return (pairs.join(a_vals, a)
-            .withColumn("_lcs", lcs_length(F.col("_a_len"), F.col("_a_masks"), F.col(b)))
+            .withColumn("_lcs", lcs_length(F.col("_a_len"), F.col("_a_mask"), F.col("_a_masks"), F.col(b)))
             .withColumn(out, ratio(F.col("_lcs"), F.col(a), F.col(b)))
-            .drop("_a_len", "_a_masks", "_lcs"))
+            .drop("_a_len", "_a_mask", "_a_masks", "_lcs"))

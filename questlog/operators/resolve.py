@@ -110,7 +110,8 @@ def match_by_title(titles: DataFrame, catalog: DataFrame, limit: int = MAX_CANDI
     all frequent, with shared set S, is outranked by every name holding S
     that is nearer in length, so if it is not among the ``limit`` nearest it
     cannot be in the top ``limit``. Shared-word counts are then computed
-    exactly on the emitted pairs.
+    exactly on the emitted pairs. When no word is frequent (checked on the
+    small per-word counts) only the first path is planned.
     """
     t = (titles.select("title", X.clean_title(F.col("title")).alias("_clean"))
          .select("title", F.length("_clean").alias("clean_len"), X.tokens(F.col("_clean")).alias("t_toks")))
@@ -119,6 +120,9 @@ def match_by_title(titles: DataFrame, catalog: DataFrame, limit: int = MAX_CANDI
     t_words = t.select("title", "clean_len", F.explode("t_toks").alias("tok"))
     c_words = c.select("igdb_id", "name_len", F.explode("c_toks").alias("tok"))
     frequent = c_words.groupBy("tok").count().filter(F.col("count") > frequent_over).select("tok")
+    if frequent.isEmpty():
+        pairs = t_words.join(c_words, "tok").select("title", "igdb_id").distinct()
+        return _rank_candidates(pairs, t, c, limit)
 
     rare_pairs = (t_words.join(c_words.join(frequent, "tok", "left_anti"), "tok")
                   .select("title", "igdb_id"))
@@ -145,7 +149,11 @@ def match_by_title(titles: DataFrame, catalog: DataFrame, limit: int = MAX_CANDI
     frequent_pairs = (lengths.join(ranked_names.filter(F.col("_id_rank") <= limit), ["S", "name_len"])
                       .select("title", "igdb_id"))
 
-    pairs = rare_pairs.unionByName(frequent_pairs).distinct()
+    return _rank_candidates(rare_pairs.unionByName(frequent_pairs).distinct(), t, c, limit)
+
+
+def _rank_candidates(pairs: DataFrame, t: DataFrame, c: DataFrame, limit: int) -> DataFrame:
+    """Exact shared-word counts for candidate pairs, ranked, first ``limit`` per title."""
     shared = (pairs.join(t, "title").join(c, "igdb_id")
               .select("title", "igdb_id", "name", "clean_len", "name_len",
                       F.size(F.array_intersect("t_toks", "c_toks")).cast("int").alias("n_shared")))

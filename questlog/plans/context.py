@@ -5,8 +5,12 @@ DataFrame property. Properties are lazy plans, so a job pays only for what
 it reads, and Catalyst prunes columns and pushes filters through the whole
 chain down to the Parquet scans.
 
+Jobs that build several outputs pass ``reuse_ingest=True`` so the parsed
+platform rows, catalog and store pages are also checkpointed once instead of
+being parsed again in each branch.
+
 A few results are materialized with ``checkpoint()`` when first used: the
-title candidates and the two resolved mappings (one row per distinct app,
+title candidates, their scores and the two resolved mappings (one row per distinct app,
 title or candidate pair, far smaller than the landed data) and the
 per-account game rows. Each is read by several later steps of one job;
 without the checkpoint Spark would recompute it in every branch, and the
@@ -27,9 +31,14 @@ from questlog.sources.landed import SOURCES, read_table
 class Landing:
     """Derived DataFrames over the landed tables in ``tables_dir``."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, reuse_ingest: bool = False):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.reuse_ingest = reuse_ingest
+
+    def _shared(self, df: DataFrame) -> DataFrame:
+        """Checkpoint an ingest result when this job reads it from several branches."""
+        return df.checkpoint() if self.reuse_ingest else df
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
@@ -42,15 +51,15 @@ class Landing:
     # -- ingest ------------------------------------------------------------
     @cached_property
     def owned_games(self) -> DataFrame:
-        return ingest.owned_games(self.raw("raw_owned"))
+        return self._shared(ingest.owned_games(self.raw("raw_owned")))
 
     @cached_property
     def wishlist_pages(self) -> DataFrame:
-        return ingest.wishlist_pages(self.raw("raw_wishlist"))
+        return self._shared(ingest.wishlist_pages(self.raw("raw_wishlist")))
 
     @cached_property
     def played_titles(self) -> DataFrame:
-        return ingest.played_titles(self.raw("raw_played"))
+        return self._shared(ingest.played_titles(self.raw("raw_played")))
 
     @cached_property
     def console_titles(self) -> DataFrame:
@@ -62,7 +71,7 @@ class Landing:
 
     @cached_property
     def catalog_games(self) -> DataFrame:
-        return ingest.catalog_games(self.raw("raw_catalog"))
+        return self._shared(ingest.catalog_games(self.raw("raw_catalog")))
 
     @cached_property
     def catalog_facts(self) -> DataFrame:
@@ -78,7 +87,7 @@ class Landing:
 
     @cached_property
     def store_pages(self) -> DataFrame:
-        return ingest.store_page_facts(self.raw("raw_store_pages"))
+        return self._shared(ingest.store_page_facts(self.raw("raw_store_pages")))
 
     @cached_property
     def latest_ratings(self) -> DataFrame:
@@ -125,7 +134,7 @@ class Landing:
 
     @cached_property
     def scored_candidates(self) -> DataFrame:
-        return resolve.score_title_pairs(self.title_candidates)
+        return resolve.score_title_pairs(self.title_candidates).checkpoint()
 
     @cached_property
     def title_resolved(self) -> DataFrame:

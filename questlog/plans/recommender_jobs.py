@@ -19,7 +19,7 @@ from questlog.sources.warehouse import Warehouse, default_warehouse_root
 
 def build_games_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per account and catalog game across both platforms, with catalog facts and rating."""
-    return Landing(spark, tables_dir).games_data
+    return Landing(spark, tables_dir, reuse_ingest=True).games_data
 
 
 def fill_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def fit_and_score(spark: SparkSession, tables_dir: str,
     The learning rows are checkpointed once: the boosted trees read them
     many times, and the checkpoint also cuts the long lineage behind them.
     """
-    land = land or Landing(spark, tables_dir)
+    land = land or Landing(spark, tables_dir, reuse_ingest=True)
     rows = (land.deduped.join(land.labeled, ["account_id", "igdb_id"])
             .join(land.splits.withColumnRenamed("split", "_ml_split"), ["account_id", "igdb_id"], "left")
             .withColumn("split", F.coalesce("_ml_split", "split")).drop("_ml_split")
@@ -123,7 +123,7 @@ def recommend_unrated_games(spark: SparkSession, tables_dir: str, warehouse_root
     Stores the recommendations with the validation MAE and the top feature
     importances as one committed version, and returns the recommendations.
     """
-    land = Landing(spark, tables_dir)
+    land = Landing(spark, tables_dir, reuse_ingest=True)
     s = fit_and_score(spark, tables_dir, land=land)
     titles = land.games_data.select("account_id", "igdb_id", "title")
     recs = model.top_recommendations(s.unrated, titles)

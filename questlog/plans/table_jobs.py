@@ -85,7 +85,7 @@ def refresh_warehouse(spark: SparkSession, tables_dir: str, warehouse_root: str
     Any constraint violation stops the run before anything is written.
     Unresolved games are logged and stored beside the tables.
     """
-    land = Landing(spark, tables_dir)
+    land = Landing(spark, tables_dir, reuse_ingest=True)
     constraints.assert_no_violations(constraints.check_constraints(candidates(land)))
     unresolved = resolve.unresolved_games(land.attached)
     n_unresolved = unresolved.count()
