@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from questlog.functions.timefmt import hour_start
 from questlog.operators import ingest, responses
 from questlog.plans.context import Landing
+from questlog.sources.landed import SOURCES
 from questlog.sources.warehouse import Warehouse, default_warehouse_root
 
 
@@ -23,12 +24,18 @@ def route_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rejected_responses(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Quarantine: rejected rows with their reason and whether a later good row replaced them.
 
-    Writes the rejects table and returns it as written.
+    Writes one rejects table per source, together, and returns their rows as written.
     """
-    rejects = responses.rejected_responses(Landing(spark, tables_dir).envelopes)
+    land = Landing(spark, tables_dir)
+    tables = {f"rejected_{name}": responses.rejected_responses(responses.envelope(land.raw(name), name))
+              for name in SOURCES}
     store = Warehouse(spark, warehouse_root or default_warehouse_root(spark))
-    version, _ = store.commit({"rejected_responses": rejects})
-    return store.read("rejected_responses", version)
+    version, _ = store.commit(tables)
+    out = None
+    for name in tables:
+        part = store.read(name, version)
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def latest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:

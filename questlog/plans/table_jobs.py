@@ -1,6 +1,7 @@
 """Jobs that build, check and store the five warehouse tables.
 
-A build quarantines rejected responses, checks the candidate rows against
+A build quarantines the rejected responses of the sources it reads (one
+rejects table per source), checks the candidate rows against
 the tables' NOT NULL and UNIQUE rules, and only then writes a new committed
 version of its table (see ``questlog.sources.warehouse``); readers keep
 seeing the previous version until the commit.
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from questlog.functions.labels import list_from_text, list_to_json
 from questlog.operators import constraints, enrich, resolve, responses
 from questlog.plans.context import Landing
+from questlog.sources.landed import SOURCES
 from questlog.sources.warehouse import Warehouse, default_warehouse_root
 
 log = logging.getLogger(__name__)
@@ -43,14 +45,29 @@ def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return constraints.check_constraints(candidates(Landing(spark, tables_dir)))
 
 
+# The landed sources each stored table is built from.
+TABLE_SOURCES = {
+    "steam_library": ["raw_owned", "raw_achievements", "raw_store_pages"],
+    "steam_wishlist": ["raw_wishlist", "raw_store_pages"],
+    "ps_played_titles": ["raw_played", "raw_trophies"],
+    "id_mapping": ["raw_owned", "raw_wishlist", "raw_played", "raw_catalog"],
+    "igdb_data": ["raw_owned", "raw_wishlist", "raw_played", "raw_catalog"],
+}
+
+
+def quarantine_tables(land: Landing, sources: list[str]) -> dict[str, DataFrame]:
+    """The rejects table of each source, one stored table per source (``rejected_<source>``)."""
+    return {f"rejected_{name}": responses.rejected_responses(responses.envelope(land.raw(name), name))
+            for name in sources}
+
+
 def _build(spark: SparkSession, tables_dir: str, table: str, warehouse_root: str | None,
            checked: list[str]) -> DataFrame:
     land = Landing(spark, tables_dir)
     store = _store(spark, warehouse_root)
-    rejects = responses.rejected_responses(land.envelopes)
     all_candidates = candidates(land)
     constraints.assert_no_violations(constraints.check_constraints({t: all_candidates[t] for t in checked}))
-    version, _ = store.commit({table: getattr(land, table), "rejected_responses": rejects})
+    version, _ = store.commit({table: getattr(land, table), **quarantine_tables(land, TABLE_SOURCES[table])})
     return store.read(table, version)
 
 
@@ -93,9 +110,9 @@ def refresh_warehouse(spark: SparkSession, tables_dir: str, warehouse_root: str
         log.warning("%d store apps or console titles matched no catalog game", n_unresolved)
     store = _store(spark, warehouse_root)
     tables = {name: getattr(land, name) for name in TABLES}
-    tables["rejected_responses"] = responses.rejected_responses(land.envelopes)
+    tables.update(quarantine_tables(land, list(SOURCES)))
     tables["unresolved_games"] = unresolved
-    version, counts = store.commit(tables)
+    version, counts = store.commit(tables, count=tuple(TABLES))
     return spark.createDataFrame([(name, counts[name]) for name in TABLES], "table_name string, n_rows bigint")
 
 

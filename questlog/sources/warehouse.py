@@ -59,13 +59,18 @@ class Warehouse:
     def _table_path(self, version: str, name: str) -> str:
         return f"{self.root}/tables/{version}/{name}"
 
-    def commit(self, tables: dict[str, DataFrame]) -> tuple[str, dict[str, int]]:
-        """Write all tables under one new version, then publish it. Returns (version, row counts)."""
+    def commit(self, tables: dict[str, DataFrame], count: tuple[str, ...] = ()) -> tuple[str, dict[str, int]]:
+        """Write all tables under one new version, then publish it.
+
+        Returns the version and the row counts of the tables named in
+        ``count`` (read back from the written files); other tables are
+        recorded without a count.
+        """
         version = new_version()
-        counts: dict[str, int] = {}
+        counts: dict[str, int | None] = {}
         for name, df in tables.items():
             df.write.mode("errorifexists").parquet(self._table_path(version, name))
-            counts[name] = self.spark.read.parquet(self._table_path(version, name)).count()
+            counts[name] = self.spark.read.parquet(self._table_path(version, name)).count() if name in count else None
         manifest = self.spark.createDataFrame(
             [(version, name, n) for name, n in counts.items()], MANIFEST_SCHEMA)
         manifest.coalesce(1).write.mode("errorifexists").json(f"{self.root}/manifests/{version}")
