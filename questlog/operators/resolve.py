@@ -204,15 +204,23 @@ def unresolved_games(attached: DataFrame) -> DataFrame:
 
 def build_id_mapping(store_resolved: DataFrame, console_titles: DataFrame,
                      title_resolved: DataFrame) -> DataFrame:
-    """Crosswalk: full outer join of the store and console mappings on igdb_id (NULL never matches NULL)."""
+    """Crosswalk: full outer join of the store and console mappings on igdb_id (NULL never matches NULL).
+
+    Unresolved ids (NULL igdb_id) can be a large share of both sides; they
+    never match, so they bypass the join instead of all hashing to the one
+    partition that holds the NULL key.
+    """
     store = store_resolved.select(F.nullif("igdb_id", F.lit(0).cast("long")).alias("igdb_id"), "steam_appid").distinct()
     console = (console_titles.join(title_resolved.select("title", "igdb_id"), "title", "left")
                .select(F.nullif("igdb_id", F.lit(0).cast("long")).alias("igdb_id"), "ps_np_title_id").distinct())
-    joined = store.join(console, store["igdb_id"] == console["igdb_id"], "full")
-    return joined.select(
-        F.coalesce(store["igdb_id"], console["igdb_id"]).alias("igdb_id"),
-        store["steam_appid"], console["ps_np_title_id"],
-    ).distinct()
+    resolved_store = store.filter(F.col("igdb_id").isNotNull())
+    resolved_console = console.filter(F.col("igdb_id").isNotNull())
+    joined = resolved_store.join(resolved_console, "igdb_id", "full").select("igdb_id", "steam_appid", "ps_np_title_id")
+    unresolved_store = store.filter(F.col("igdb_id").isNull()).select(
+        "igdb_id", "steam_appid", F.lit(None).cast("string").alias("ps_np_title_id"))
+    unresolved_console = console.filter(F.col("igdb_id").isNull()).select(
+        "igdb_id", F.lit(None).cast("long").alias("steam_appid"), "ps_np_title_id")
+    return joined.unionByName(unresolved_store).unionByName(unresolved_console)
 
 
 def distinct_catalog_ids(id_mapping: DataFrame) -> DataFrame:

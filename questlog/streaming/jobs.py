@@ -36,10 +36,13 @@ class StreamSettings:
     max_files_per_batch: int | None = None
 
 
+STATE_FORMAT = "v1"  # bump when the layout of a job's state tables changes
+
+
 def default_settings(spark: SparkSession, job: str, tables_dir: str) -> StreamSettings:
-    """State under the session's checkpoint folder, one folder per job and landing folder."""
+    """State under the session's checkpoint folder, one folder per job, state format and landing folder."""
     digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return StreamSettings(f"{state_root(spark)}/streams/{job}/{digest}")
+    return StreamSettings(f"{state_root(spark)}/streams/{STATE_FORMAT}/{job}/{digest}")
 
 
 def landed_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
