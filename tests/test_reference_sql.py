@@ -6,9 +6,10 @@ import pytest
 
 from questlog.plans import identity_jobs, landing_jobs, recommender_jobs, report_jobs, table_jobs
 from questlog.plans.oracle import reference_sql
+from questlog.streaming import jobs as streaming_jobs
 from tests.compare import diff, duckdb_rows, spark_rows
 
-JOB_MODULES = [landing_jobs, table_jobs, identity_jobs, recommender_jobs, report_jobs]
+JOB_MODULES = [landing_jobs, table_jobs, identity_jobs, recommender_jobs, report_jobs, streaming_jobs]
 
 
 def job(name: str):
