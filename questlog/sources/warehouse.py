@@ -12,11 +12,14 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+MAX_PARALLEL_WRITES = 4
+
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()),
     T.StructField("table_name", T.StringType()),
@@ -67,10 +70,16 @@ class Warehouse:
         recorded without a count.
         """
         version = new_version()
-        counts: dict[str, int | None] = {}
-        for name, df in tables.items():
+
+        def write(item: tuple[str, DataFrame]) -> tuple[str, int | None]:
+            name, df = item
             df.write.mode("errorifexists").parquet(self._table_path(version, name))
-            counts[name] = self.spark.read.parquet(self._table_path(version, name)).count() if name in count else None
+            return name, (self.spark.read.parquet(self._table_path(version, name)).count() if name in count else None)
+
+        # Independent tables are written by concurrent Spark jobs; the manifest
+        # below is written only once every one of them is complete.
+        with ThreadPoolExecutor(max_workers=min(len(tables), MAX_PARALLEL_WRITES) or 1) as pool:
+            counts = dict(pool.map(write, tables.items()))
         manifest = self.spark.createDataFrame(
             [(version, name, n) for name, n in counts.items()], MANIFEST_SCHEMA)
         manifest.coalesce(1).write.mode("errorifexists").json(f"{self.root}/manifests/{version}")
