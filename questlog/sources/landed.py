@@ -58,8 +58,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     schema = RAW_SCHEMAS.get(name) or PLAIN_SCHEMAS[name]
     df = spark.read.schema(schema).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
     if name in RAW_SCHEMAS:
-        parallelism = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < parallelism:
+        try:
+            parallelism = spark.sparkContext.defaultParallelism
+            splits = df.rdd.getNumPartitions()
+        except Exception:  # sessions without RDD access (Spark Connect) keep the scan as planned
+            return df
+        if splits < parallelism:
             df = df.repartition(parallelism)
     return df
 
