@@ -153,13 +153,13 @@ def decode(ids: Column, vocabulary: ByteBpe) -> Column:
     return joined(ids)
 
 
-def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """doc_id, the token `ids` of each text, and `decoded`, the bytes they decode to.
+def tokenize(docs: DataFrame, tokenizer_dir: str | None = None, extra_columns: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id, `extra_columns`, the token `ids` of each text, and `decoded`, the bytes they decode to.
 
     `tokenizer_dir` holds the rank file; the default is what TOKENIZER_DIR names.
     """
     vocabulary = ByteBpe.from_file(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
-    return (docs.select("doc_id", encode(docs["text"], vocabulary).alias("ids"))
+    return (docs.select("doc_id", *extra_columns, encode(docs["text"], vocabulary).alias("ids"))
             .withColumn("decoded", decode(F.col("ids"), vocabulary)))
 
 
