@@ -9,8 +9,8 @@ seventh of their summed sizes. The join finds them without comparing all pairs:
    parts, and each part keeps the XOR of its shingles' hashes. A shingle that
    only one of two sets has changes one part, so linked sets have about a third
    of their parts in common. The parts are joined on equality.
-2. Each set also has a parity sketch: one bit per hash value, flipped by every
-   shingle that falls on it. The Hamming distance of two sketches is never more
+2. Each set also has a parity sketch of 1,024 bits, where each shingle flips the
+   bit that its hash names. The Hamming distance of two sketches is never more
    than the number of shingles the sets differ in, so it rules pairs out.
 3. What is left is verified on the whole texts.
 
@@ -42,6 +42,8 @@ from questlog.operators.components import connected_components
 SHINGLE_WORDS = 5
 #: Parts that a set is joined on, and shingles in a part for the largest sets of a band.
 PARTS, PART_SHINGLES = 48, 4
+#: Length of a parity sketch in 64-bit numbers.
+SKETCH_LONGS = 16
 #: In larger sets, a part of one shingle is not joined on: it may be one of a passage that very many documents quote.
 _SMALL_SET = 16
 _TEXTS_AT_ONCE = 1000
@@ -67,6 +69,11 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return owners[new], hashes[new]
 
 
+def _sampling(band: np.ndarray) -> np.ndarray:
+    """One in so many shingles goes into the parity sketches of a band: all of them up to 512."""
+    return 2 ** np.maximum(0, band - 8)
+
+
 def _sketches(texts: pa.Array) -> pd.DataFrame:
     """A row per text and size band: n_shingles, set_id, main (one row a text), band, keys and sketch."""
     owners, hashes = shingles(texts)
@@ -106,17 +113,15 @@ def _sketches(texts: pa.Array) -> pd.DataFrame:
     used = filling.reshape(keys.shape) >= np.where(sizes < _SMALL_SET, 1, 2)[:, None]
     keys = mix(keys ^ (places * np.uint64(0x9E3779B97F4A7C15))).view(np.int64)
 
-    longs = np.maximum(1, 2 ** np.maximum(bands + 1, 0) // 64)
-    begin = np.cumsum(longs) - longs
-    bits = np.zeros(longs.sum(), dtype=np.uint64)
-    bit = (h >> np.uint64(8)).astype(np.int64) % (64 * longs[rows])
-    np.bitwise_xor.at(bits, begin[rows] + bit // 64, np.uint64(1) << (bit % 64).astype(np.uint64))
-    bits = bits.view(np.int64)
+    bits = np.zeros(len(text) * SKETCH_LONGS, dtype=np.uint64)
+    sampled = (h >> np.uint64(40)) % _sampling(bands)[rows].astype(np.uint64) == 0
+    bit = (h[sampled] >> np.uint64(8)).astype(np.int64) % (64 * SKETCH_LONGS)
+    np.bitwise_xor.at(bits, rows[sampled] * SKETCH_LONGS + bit // 64, np.uint64(1) << (bit % 64).astype(np.uint64))
     return pd.DataFrame({
         "text": text, "n_shingles": sizes, "set_id": set_ids[text],
         "main": np.r_[np.ones(len(filled), bool), np.zeros(len(upper), bool), np.ones(len(empty), bool)],
         "band": bands.astype(np.int32), "keys": [k[u] for k, u in zip(keys, used)],
-        "sketch": [bits[b : b + w] for b, w in zip(begin, longs)]})
+        "sketch": list(bits.view(np.int64).reshape(len(text), SKETCH_LONGS))})
 
 
 _SKETCH_SCHEMA = ("doc_id long, n_shingles long, set_id long, main boolean, band int, keys array<long>, "
@@ -155,11 +160,6 @@ def _linked(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series(found)
 
 
-def _distance(a: Column, b: Column) -> Column:
-    """Hamming distance of two parity sketches."""
-    return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
-
-
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) of set ids whose texts link."""
     texts = docs.select(F.col("doc_id").alias("example"), "text").join(sets.select("set_id", "example"), "example")
@@ -194,9 +194,9 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
              .filter("lo < hi").select("key"))
     still_open = staged(labelled.join(apart, "key", "left_semi")
                         .join(_known(sketches, labelled.select("set_id").distinct()), ["set_id", "band"]))
-    left, right = (still_open.select("key", F.col("set_id").alias(c), F.col("label").alias(f"label_{c}"),
+    left, right = (still_open.select("key", "band", F.col("set_id").alias(c), F.col("label").alias(f"label_{c}"),
                                      F.col("n_shingles").alias(f"n_{c}"), F.col("sketch").alias(f"sketch_{c}")) for c in "ab")
-    others = left.join(right, (left["key"] == right["key"]) & (F.col("a") < F.col("b"))
+    others = left.join(right.drop("band"), (left["key"] == right["key"]) & (F.col("a") < F.col("b"))
                        & (F.col("label_a") != F.col("label_b")) & _close())
     more = _verified(staged(others.select("a", "b").distinct().join(spokes, ["a", "b"], "left_anti")), sets, docs)
 
@@ -217,8 +217,16 @@ def _known(sketches: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _close() -> Column:
-    """Whether two sketches of one band are close enough for a link."""
-    return 7 * _distance(F.col("sketch_a"), F.col("sketch_b")) <= F.col("n_a") + F.col("n_b")
+    """Whether two sketches of one band are close enough for a link.
+
+    Their Hamming distance is at most the number of sampled shingles in which
+    the sets differ. In bands that sample, that number may exceed its share by
+    six standard deviations before a pair is ruled out.
+    """
+    distance = sum((F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_LONGS)), F.lit(0))
+    sampling = F.pow(F.lit(2.0), F.greatest(F.lit(0), F.col("band") - 8))
+    most = (F.col("n_a") + F.col("n_b")) / 7 / sampling
+    return distance <= most + F.when(sampling > 1, 6 * F.sqrt(most)).otherwise(0.0)
 
 
 def _plausible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
