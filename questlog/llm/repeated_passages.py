@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questlog.llm.storage import read, staged
+from questlog.llm.storage import read
 from questlog.llm.wordhash import run_hashes, word_hashes
 
 WINDOW_WORDS, BLOCK_WORDS, PROBE_STEP = 50, 7, 6
@@ -103,17 +103,20 @@ def _anchor_hits(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
 def _windows(batch: pd.DataFrame, buckets: int) -> pd.DataFrame:
     """The 50-word windows around the hits of a batch, each with its smallest document."""
     hashes, owners, places = _runs(batch["text"], WINDOW_WORDS)
-    anchors, anchor_owners, _ = _runs(batch["text"], BLOCK_WORDS)
+    anchors, anchor_owners, anchor_places = _runs(batch["text"], BLOCK_WORDS)
     wanted = [np.asarray(h, dtype=np.int64) & ~1 for h in batch["hits"]]
     near = np.zeros(len(hashes), dtype=bool)
     anchor_ends = np.searchsorted(anchor_owners, np.arange(len(batch) + 1))
     window_ends = np.searchsorted(owners, np.arange(len(batch) + 1))
     for i, hits in enumerate(wanted):
         found = np.isin(anchors[anchor_ends[i] : anchor_ends[i + 1]] & ~1, hits)
-        passed = np.r_[0, np.cumsum(found)]
+        # A shared window holds a block of the other document and a block of this one, at two places or at
+        # one that is a block and a probe in both.
+        weight = np.where(anchor_places[anchor_ends[i] : anchor_ends[i + 1]] % (BLOCK_WORDS * PROBE_STEP) == 0, 2, 1)
+        passed = np.r_[0, np.cumsum(found * weight)]
         count = window_ends[i + 1] - window_ends[i]
         span = WINDOW_WORDS - BLOCK_WORDS + 1
-        near[window_ends[i] : window_ends[i + 1]] = passed[span : span + count] > passed[:count]
+        near[window_ends[i] : window_ends[i + 1]] = passed[span : span + count] >= passed[:count] + 2
     hashes, docs, starts = _by_hash(hashes[near], batch["doc_id"].to_numpy()[owners[near]])
     least = np.zeros(len(hashes), dtype=bool)
     least[starts] = True
@@ -174,8 +177,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ordered = docs.filter("doc_id IS NOT NULL")
     buckets = 16 + ordered.count() // _DOCUMENTS_PER_BUCKET
     hits = _compare(ordered, _anchors, _anchor_hits, buckets, "hits")
-    repeats = staged(_compare(ordered.join(hits, "doc_id"), _windows, _later_documents, buckets, "repeats"))
-    return (docs.join(repeats, "doc_id", "left").withColumn("_kept", _without("text", "repeats"))
+    repeats = _compare(ordered.join(hits, "doc_id"), _windows, _later_documents, buckets, "repeats")
+    # Both joins deal the same rows by doc_id, so Spark shuffles the texts once.
+    unordered = docs.filter("doc_id IS NULL").withColumn("repeats", F.lit(None).cast("array<long>"))
+    return (ordered.join(repeats, "doc_id", "left").unionByName(unordered)
+            .withColumn("_kept", _without("text", "repeats"))
             .select("doc_id", "_kept.n_words", "_kept.n_removed", "_kept.kept_text"))
 
 
