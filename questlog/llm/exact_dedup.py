@@ -62,7 +62,8 @@ def duplicate_report(docs: DataFrame) -> DataFrame:
     Returns doc_id, keep_id, group_size, kept, text_sha256 and n_chunks.
     """
     listed = staged(recipes(docs.select("doc_id", "text")))
-    groups = listed.groupBy("recipe").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    # The groups are staged so that the join can split the rows of a very large one.
+    groups = staged(listed.groupBy("recipe").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")))
     return (listed.join(groups, "recipe")
             .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
                     "text_sha256", F.size("recipe").alias("n_chunks")))
