@@ -14,14 +14,15 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
 from questlog.llm.storage import read
 
@@ -30,8 +31,13 @@ PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\
            r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Texts encoded together, at most, and their characters, unless one text has more.
-_BATCH_TEXTS, _BATCH_CHARACTERS = 2000, 4_000_000
+_BATCH_TEXTS, _BATCH_CHARACTERS = 1000, 2_000_000
 _NO_RANK = np.int64(2**40)
+_SLOT_SHIFT, _SLOT_MASK = 40, 2**19 - 1
+#: Letters, numbers and white space up to U+02C1; texts of these characters and common signs are split by the faster `re`.
+_LETTER, _NUMBER, _SPACE = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u02c1", "0-9\xb2\xb3\xb9\xbc-\xbe", "\t-\r \x85\xa0"
+_COMMON_PATTERN = (f"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTER}]+| ?[{_NUMBER}]+| ?[^{_SPACE}{_LETTER}{_NUMBER}]+"
+                   f"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 
 def _merge_of(token: bytes, ranks: dict[bytes, int]) -> list[bytes]:
@@ -47,6 +53,22 @@ def _merge_of(token: bytes, ranks: dict[bytes, int]) -> list[bytes]:
     return parts
 
 
+def _hash_tables(keys: np.ndarray, values: np.ndarray) -> list[tuple[np.int64, np.ndarray, np.ndarray]]:
+    """Tables of (factor, keys, values) by hash slot. Keys whose slot is taken go to the next table."""
+    tables, rng = [], np.random.default_rng(1)
+    while len(keys):
+        factor = rng.integers(2**61, 2**62) | np.int64(1)
+        slot = (keys * factor) >> _SLOT_SHIFT & _SLOT_MASK
+        _, first = np.unique(slot, return_index=True)
+        placed, ranks = np.full(_SLOT_MASK + 1, -1), np.zeros(_SLOT_MASK + 1, dtype=np.int64)
+        placed[slot[first]], ranks[slot[first]] = keys[first], values[first]
+        tables.append((factor, placed, ranks))
+        rest = np.ones(len(keys), dtype=bool)
+        rest[first] = False
+        keys, values = keys[rest], values[rest]
+    return tables
+
+
 class ByteBpe:
     """A vocabulary of byte strings with ranks, as in a `.tiktoken` file."""
 
@@ -58,7 +80,7 @@ class ByteBpe:
         merges = [(*map(ranks.get, parts), rank) for token, rank in ranks.items()
                   if len(token) > 1 and len(parts := _merge_of(token, ranks)) == 2]
         left, right, merged = np.array(sorted(merges) or [(0, 0, _NO_RANK)], dtype=np.int64).T
-        self._pairs, self._merged = left << 32 | right, merged
+        self._tables = _hash_tables(left << 32 | right, merged)
 
     @classmethod
     def from_file(cls, path: str) -> ByteBpe:
@@ -67,8 +89,11 @@ class ByteBpe:
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         key = left << 32 | right
-        at = np.minimum(np.searchsorted(self._pairs, key), len(self._pairs) - 1)
-        return np.where(self._pairs[at] == key, self._merged[at], _NO_RANK)
+        found = np.full(len(key), _NO_RANK)
+        for factor, keys, values in self._tables:
+            slot = (key * factor) >> _SLOT_SHIFT & _SLOT_MASK
+            found = np.where(keys[slot] == key, values[slot], found)
+        return found
 
     def fold(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all words end to end, and where each word's begin (with the end as last). No word is empty."""
@@ -98,24 +123,30 @@ class ByteBpe:
         return (np.concatenate([t for _, t in done] or [tokens])[order],
                 np.searchsorted(owners[order], np.arange(len(words) + 1)))
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of each text."""
-        split = [_SPLIT.findall(t) for t in texts]
-        counts = np.cumsum([0, *map(len, split)])
-        coded = pa.array([w for words in split for w in words], pa.large_string()).dictionary_encode()
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts end to end, and where each text's begin (with the end as last)."""
+        words = [split(t) for t in texts]
+        counts = np.cumsum([0, *map(len, words)])
+        coded = pa.array([w for listed in words for w in listed], pa.large_string()).dictionary_encode()
         ids, starts = self.fold([w.encode() for w in coded.dictionary.to_pylist()])
         word = coded.indices.to_numpy(zero_copy_only=False)
         lengths = (starts[1:] - starts[:-1])[word]
         ends = np.r_[0, np.cumsum(lengths)]
         places = np.repeat(starts[:-1][word] - ends[:-1], lengths) + np.arange(ends[-1])
-        flat = ids[places].astype(np.int32)
-        return [flat[ends[a] : ends[b]] for a, b in zip(counts[:-1], counts[1:])]
+        return ids[places].astype(np.int32), ends[counts]
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(self.token_bytes[ids])
 
 
 _SPLIT = regex.compile(PATTERN)
+_COMMON_SPLIT = re.compile(_COMMON_PATTERN)
+_UNCOMMON = re.compile("[^\0-\u02c1\u2010-\u2027\u2030-\u205e]")
+
+
+def split(text: str) -> list[str]:
+    """The text's words by the tokenizer's pattern."""
+    return (_SPLIT if _UNCOMMON.search(text) else _COMMON_SPLIT).findall(text)
 
 
 def _portions(texts: list[str]) -> Iterator[list[str]]:
@@ -130,37 +161,30 @@ def _portions(texts: list[str]) -> Iterator[list[str]]:
         yield portion
 
 
-def encode(text: Column, vocabulary: ByteBpe) -> Column:
-    """The token ids of each text."""
-
-    @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            found = [i for portion in _portions(batch.fillna("").tolist()) for i in vocabulary.encode(portion)]
-            yield pd.Series(found, dtype=object)
-
-    return ids(text)
-
-
-def decode(ids: Column, vocabulary: ByteBpe) -> Column:
-    """The bytes that token ids stand for."""
-
-    @F.pandas_udf("binary")
-    def joined(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield pd.Series([b"" if i is None else vocabulary.decode(i) for i in batch], dtype=object)
-
-    return joined(ids)
-
-
 def tokenize(docs: DataFrame, tokenizer_dir: str | None = None, extra_columns: tuple[str, ...] = ()) -> DataFrame:
     """doc_id, `extra_columns`, the token `ids` of each text, and `decoded`, the bytes they decode to.
 
     `tokenizer_dir` holds the rank file; the default is what TOKENIZER_DIR names.
     """
     vocabulary = ByteBpe.from_file(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
-    return (docs.select("doc_id", *extra_columns, encode(docs["text"], vocabulary).alias("ids"))
-            .withColumn("decoded", decode(F.col("ids"), vocabulary)))
+    rows = docs.select("doc_id", *extra_columns, F.col("text").alias("_text"))
+
+    names = rows.columns[:-1]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for texts in _portions(batch["_text"].fill_null("").to_pylist()):
+                ids, ends = vocabulary.encode(texts)
+                decoded = [vocabulary.decode(ids[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+                kept = batch.slice(at, len(texts)).columns[:-1]
+                at += len(texts)
+                yield pa.RecordBatch.from_arrays(
+                    [*kept, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)), pa.array(decoded, pa.binary())],
+                    names=[*names, "ids", "decoded"])
+
+    schema = StructType(rows.schema.fields[:-1]).add("ids", ArrayType(IntegerType())).add("decoded", BinaryType())
+    return rows.mapInArrow(run, schema)
 
 
 def token_report(docs: DataFrame) -> DataFrame:
