@@ -142,7 +142,6 @@ def sketched(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(run, _SKETCH_SCHEMA)
 
 
-@F.pandas_udf("boolean")
 def _linked(left: pd.Series, right: pd.Series) -> pd.Series:
     """Whether two texts' shingle sets have a Jaccard similarity of 0.75 or more."""
     found = np.zeros(len(left), dtype=bool)
@@ -166,7 +165,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     wanted = staged(texts.join(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "set_id", "left_semi")
                     .select("set_id", "text"))
     left, right = (wanted.select(F.col("set_id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
-    return staged(pairs.join(left, "a").join(right, "b").filter(_linked("text_a", "text_b")).select("a", "b"))
+    return staged(pairs.join(left, "a").join(right, "b").filter(F.pandas_udf(_linked, "boolean")("text_a", "text_b")).select("a", "b"))
 
 
 def near_duplicate_components(docs: DataFrame) -> DataFrame:

@@ -149,7 +149,6 @@ def _compare(rows: DataFrame, send: Callable, pick: Callable, buckets: int, colu
     return found.groupBy("doc_id").agg(F.collect_list(column).alias(column))
 
 
-@F.pandas_udf("n_words long, n_removed long, kept_text string")
 def _without(texts: pd.Series, repeats: pd.Series) -> pd.DataFrame:
     """Count the words that repeated windows cover, and join the others."""
     out = []
@@ -181,7 +180,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     # Both joins deal the same rows by doc_id, so Spark shuffles the texts once.
     unordered = docs.filter("doc_id IS NULL").withColumn("repeats", F.lit(None).cast("array<long>"))
     return (ordered.join(repeats, "doc_id", "left").unionByName(unordered)
-            .withColumn("_kept", _without("text", "repeats"))
+            .withColumn("_kept", F.pandas_udf(_without, "n_words long, n_removed long, kept_text string")("text", "repeats"))
             .select("doc_id", "_kept.n_words", "_kept.n_removed", "_kept.kept_text"))
 
 

@@ -66,8 +66,12 @@ def assign(keyed: DataFrame, buckets: DataFrame) -> DataFrame:
                             F.lit(0).cast("long").alias("shard_bytes"), F.lit(True).alias("fits"))
     places = F.array(*[F.struct(F.lit(d).alias("depth"), _prefix(d).alias("prefix")) for d in depths])
     bits = F.lpad(F.bin("prefix"), F.col("depth"), F.lit("0"))
-    return (keyed.select("*", F.inline(places)).join(broadcast_if_small(buckets), ["depth", "prefix"])
-            .withColumn("shard", F.when(F.col("depth") > 0, bits).otherwise("")).drop("prefix"))
+    # A document with a shard of its own also has a hash that begins like those of another shard.
+    alone = buckets.filter(F.col("depth") == 64).select(F.col("prefix").alias("hash"), F.lit(True).alias("_alone"))
+    return (keyed.join(broadcast_if_small(alone), "hash", "left").select("*", F.inline(places))
+            .filter((F.col("depth") == 64) == F.coalesce("_alone", F.lit(False)))
+            .join(broadcast_if_small(buckets), ["depth", "prefix"])
+            .withColumn("shard", F.when(F.col("depth") > 0, bits).otherwise("")).drop("prefix", "_alone"))
 
 
 def write_shards(docs: DataFrame, path: str, max_bytes: int = MAX_BYTES) -> None:
