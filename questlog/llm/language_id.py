@@ -30,7 +30,7 @@ EXAMPLES, EXAMPLE_BYTES = 150, 1024
 DICTIONARY_BYTES = 64 * 1024
 BLOCK_BYTES = 2048
 #: Compression levels for most texts, and for texts of up to `SHORT_BYTES`, where every byte counts.
-LEVEL, SHORT_LEVEL, SHORT_BYTES = 5, 19, 200
+LEVEL, SHORT_LEVEL, SHORT_BYTES = 5, 12, 400
 #: A text is rejected when the best language saves less than this share of the second best's bytes.
 LEAST_MARGIN = 0.002
 UNDETERMINED = "und"
