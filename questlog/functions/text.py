@@ -8,6 +8,9 @@ for flat elements, and keeps the work inside the JVM.
 
 from __future__ import annotations
 
+import json
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,31 +31,27 @@ DESCRIPTION_PATTERN = _opening_tag("div", "game_description_snippet")
 REVIEW_PATTERN = _opening_tag("span", "nonresponsive_hidden responsive_reviewdesc")
 TAG_PATTERN = _opening_tag("a", "app_tag")
 
-# Named character references found in store pages, decoded to their characters;
-# '&amp;' is decoded last so that '&amp;lt;' stays the text '&lt;'.
-NAMED_ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&nbsp;", "\u00a0")]
+# A character reference, or the text up to the next one.
+_REFERENCE_OR_TEXT = r"&(?:#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);|[^&]+|&"
 
 
-def _code_point(digits: Column, base: int) -> Column:
-    """The character with the given code point, built from UTF-32 bytes."""
-    hex_digits = F.conv(digits, base, 16) if base != 16 else F.upper(digits)
-    return F.decode(F.unhex(F.lpad(hex_digits, 8, "0")), "UTF-32")
+def _numbered(reference: Column) -> Column:
+    """The character of a numeric reference; U+FFFD where there is none."""
+    is_hex = F.lower(F.substring(reference, 3, 1)) == "x"
+    digits = F.regexp_replace(reference, "[&#xX;]|(?<=[#xX])0+(?=[0-9a-fA-F])", "")
+    code = F.when(F.length(digits) <= 7, F.when(is_hex, F.conv(digits, 16, 10)).otherwise(digits).cast("long"))
+    valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+    return F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")).otherwise(F.lit("\ufffd"))
 
 
 def decode_entities(text: Column) -> Column:
-    """Decode HTML character references: the named ones above and every numeric one."""
-    out = text
-    for entity, char in NAMED_ENTITIES:
-        out = F.replace(out, F.lit(entity), F.lit(char))
-    for pattern, base in ((r"&#([0-9]{1,7});", 10), (r"&#[xX]([0-9a-fA-F]{1,6});", 16)):
-        refs = F.array_distinct(F.regexp_extract_all(out, F.lit(pattern), 0))
-        out = F.aggregate(
-            refs, out,
-            lambda acc, ref: F.replace(
-                acc, ref,
-                F.coalesce(_code_point(F.regexp_extract(ref, pattern, 1), base), ref)),
-        )
-    return F.replace(out, F.lit("&amp;"), F.lit("&"))
+    """Decode every HTML character reference once; unknown names stay as they are."""
+    named = F.from_json(F.lit(json.dumps({f"&{k}": v for k, v in html5.items() if k.endswith(";")})), "map<string,string>")
+    decoded = F.transform(
+        F.regexp_extract_all(text, F.lit(_REFERENCE_OR_TEXT), F.lit(0)),
+        lambda part: F.when(~part.startswith("&") | (part == "&"), part)
+        .when(part.startswith("&#"), _numbered(part)).otherwise(F.coalesce(named[part], part)))
+    return F.when(F.instr(text, "&") > 0, F.array_join(decoded, "")).otherwise(text)
 
 
 def py_strip(text: Column) -> Column:

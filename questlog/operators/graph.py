@@ -1,13 +1,10 @@
-"""Connected components of the crosswalk graph, by iterative minimum-label propagation.
+"""Connected components of the crosswalk graph.
 
 Nodes are store apps, console title ids and catalog games; edges come from
 store links, title resolutions and console concepts (title ids the console
-service lists as one game). Each round, every node takes the smallest
-catalog id among itself and its neighbours: one join and one grouped
-minimum, distributed like any other aggregation. Rounds repeat until no
-label changes; the labels are checkpointed every round so the plan does not
-grow with the number of rounds. A concept listing k title ids contributes
-k - 1 edges (a star around its smallest id), never all k * (k - 1) pairs.
+service lists as one game). A concept listing k title ids contributes k - 1
+edges (a star around its smallest id), never all k * (k - 1) pairs. A component
+is labelled with the smallest catalog id in it.
 """
 
 from __future__ import annotations
@@ -15,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 100
+from questlog.operators.components import connected_components
 
 
 def _node(kind: str, node_id) -> F.Column:
@@ -54,31 +51,14 @@ def crosswalk_graph(url_matches: DataFrame, store_resolved: DataFrame, console_t
     return nodes, edges
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest ``label`` in its component (NULL if none has one).
 
     ``nodes``: (node_type, node_id, label); ``edges``: (a, b) node structs.
-    Every round's labels are written with ``checkpoint()`` to the session's
-    checkpoint folder, which keeps the plan small and survives lost executors.
     """
-    directed = (edges.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-                .unionByName(edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))))
-    directed = directed.select(
-        F.col("src.node_type").alias("src_type"), F.col("src.node_id").alias("src_id"),
-        F.col("dst.node_type").alias("node_type"), F.col("dst.node_id").alias("node_id")).checkpoint()
-    labels = nodes.select("node_type", "node_id", "label").checkpoint()
-    for _ in range(max_rounds):
-        offers = (directed.join(labels.select(F.col("node_type").alias("src_type"),
-                                              F.col("node_id").alias("src_id"), F.col("label").alias("offer")),
-                                ["src_type", "src_id"])
-                  .filter(F.col("offer").isNotNull())
-                  .groupBy("node_type", "node_id").agg(F.min("offer").alias("offer")))
-        updated = (labels.join(offers, ["node_type", "node_id"], "left")
-                   .select("node_type", "node_id", F.col("label").alias("old"),
-                           F.least(F.col("label"), F.col("offer")).alias("label"))
-                   .checkpoint())
-        changed = updated.filter(~F.col("label").eqNullSafe(F.col("old"))).limit(1).count()
-        labels = updated.drop("old")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"crosswalk components did not converge in {max_rounds} rounds")
+    members = connected_components(edges).select("node.node_type", "node.node_id", "component")
+    placed = nodes.join(members, ["node_type", "node_id"], "left")
+    smallest = placed.filter("component IS NOT NULL").groupBy("component").agg(F.min("label").alias("smallest"))
+    return (placed.join(smallest, "component", "left")
+            .select("node_type", "node_id", F.when(F.col("component").isNull(), F.col("label")).otherwise(F.col("smallest"))
+                    .alias("label")))

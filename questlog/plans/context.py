@@ -160,7 +160,7 @@ class Landing:
     def crosswalk_components(self) -> DataFrame:
         nodes, edges = graph.crosswalk_graph(self.url_matches, self.store_resolved, self.console_titles,
                                              self.title_resolved, self.concepts)
-        return graph.connected_components(nodes, edges)
+        return graph.label_components(nodes, edges)
 
     # -- learning rows -------------------------------------------------------
     @cached_property

@@ -74,18 +74,16 @@ def is_2xx(status: Column | str = "status") -> Column:
 
 
 def is_json(text: Column | str) -> Column:
-    """True when the text is one well-formed JSON value (NULL and '' are not).
+    """True when the text is one well-formed JSON value and nothing else (NULL and '' are not).
 
-    Objects and arrays, by far the common case, are recognised by reading
-    their key list or length, which streams through the text without
-    building it; only other values fall through to ``try_parse_json``. An
-    object with a repeated key is still JSON and is accepted.
+    Spark's JSON functions stop reading at the end of the first value. So the
+    text is read inside brackets and inside braces, which anything after the
+    value breaks at least once. Both checks stream through the text.
     """
     text = F.col(text) if isinstance(text, str) else text
     return F.coalesce(
-        F.json_object_keys(text).isNotNull()
-        | F.json_array_length(text).isNotNull()
-        | F.try_parse_json(text).isNotNull(),
+        (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+        & F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}"))).isNotNull(),
         F.lit(False))
 
 
@@ -123,11 +121,3 @@ def latest(df: DataFrame, keys: list[str] | tuple[str, ...], condition: Column |
         df = df.filter(condition)
     w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
     return df.withColumn("_pick", F.row_number().over(w)).filter("_pick = 1").drop("_pick")
-
-
-def counted(spark: SparkSession, tables_dir: str, name: str,
-            condition: Column | None = None) -> DataFrame:
-    """The response each key's jobs use: latest usable row (2xx and JSON unless told otherwise)."""
-    source = SOURCES[name]
-    raw = read_table(spark, tables_dir, name)
-    return latest(raw, source.keys, usable_json(source) if condition is None else condition)

@@ -14,6 +14,7 @@ import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,6 +53,20 @@ def default_warehouse_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/questlog"
 
 
+def read_manifests(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """All manifests under ``folder``; none only if nothing was ever written there.
+
+    Any other error is raised: taking an unreadable table for an empty one
+    would let the next write replace its rows.
+    """
+    try:
+        return spark.read.schema(schema).json(f"{folder}/*/")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class Warehouse:
     """Stored tables under ``root``, replaced only by complete, committed versions."""
 
@@ -86,10 +101,7 @@ class Warehouse:
         return version, counts
 
     def manifests(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.root}/manifests/*/")
-        except Exception:  # no manifest written yet
-            return self.spark.createDataFrame([], MANIFEST_SCHEMA)
+        return read_manifests(self.spark, f"{self.root}/manifests", MANIFEST_SCHEMA)
 
     def current_version(self, name: str) -> str | None:
         row = (self.manifests().filter(F.col("table_name") == name)

@@ -1,13 +1,12 @@
 """Keyed state tables for incremental jobs: Parquet partitioned by a hash bucket of the key.
 
 A merge touches only the buckets of the keys that changed: it reads those
-buckets, combines them with the changes, and writes them back with Spark's
-dynamic partition overwrite, so the cost of a micro-batch follows the
-batch, not the table. Every merge rule here is idempotent (latest-wins or
-replace), so a micro-batch replayed after a failure leaves the same table.
-The merged rows are checkpointed before the overwrite: the write then
-never reads the files it replaces, and a lost executor does not force a
-re-read of the old buckets.
+buckets, combines them with the changes, and writes them as a new version, so
+the cost of a micro-batch follows the batch, not the table. A small manifest,
+written last, makes the new buckets current. Stored files are never replaced:
+a job stopped at any point leaves the table as it was before the merge. Every
+merge rule here is idempotent (latest-wins or replace), so a micro-batch
+replayed after a failure gives the same table.
 """
 
 from __future__ import annotations
@@ -18,9 +17,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from questlog.sources.warehouse import new_version, read_manifests
+
 BUCKET = "_bucket"
 PLACEHOLDER = "_placeholder"
 DEFAULT_BUCKETS = 64
+MANIFEST = "version string, bucket int"
 
 
 def bucket_of(keys: list[str], n_buckets: int) -> F.Column:
@@ -50,11 +52,16 @@ class BucketedTable:
         return T.StructType(list(self.schema.fields) + [T.StructField(PLACEHOLDER, T.BooleanType()),
                                                          T.StructField(BUCKET, T.IntegerType())])
 
-    def _read_stored(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(self._stored_schema()).parquet(self.path)
-        except Exception:  # nothing written yet
+    def _read_stored(self, buckets: list[int] | None = None) -> DataFrame:
+        """The newest version of every bucket, or of the given ones."""
+        manifests = read_manifests(self.spark, f"{self.path}/manifests", MANIFEST)
+        if buckets is not None:
+            manifests = manifests.filter(F.col("bucket").isin(buckets))
+        current = manifests.groupBy("bucket").agg(F.max("version").alias("version")).collect()  # a row per bucket
+        if not current:
             return self.spark.createDataFrame([], self._stored_schema())
+        paths = [f"{self.path}/data/version={r['version']}/{BUCKET}={r['bucket']}" for r in current]
+        return self.spark.read.schema(self._stored_schema()).option("basePath", f"{self.path}/data").parquet(*paths)
 
     def read(self) -> DataFrame:
         """The table's rows (placeholders of emptied buckets removed)."""
@@ -76,14 +83,19 @@ class BucketedTable:
         markers = self.spark.createDataFrame([(b,) for b in buckets], "b int").select(
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields],
             F.lit(True).alias(PLACEHOLDER), F.col("b").alias(BUCKET))
-        out = fresh.unionByName(markers).checkpoint()
-        (out.repartition(BUCKET).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.path))
+        version = new_version()
+        (fresh.unionByName(markers).repartition(BUCKET)
+         .write.partitionBy(BUCKET).parquet(f"{self.path}/data/version={version}"))
+        self._publish(version, buckets)
+
+    def _publish(self, version: str, buckets: list[int]) -> None:
+        """Make the written buckets current."""
+        manifest = self.spark.createDataFrame([(version, b) for b in buckets], MANIFEST)
+        manifest.coalesce(1).write.json(f"{self.path}/manifests/{version}")
 
     def stored_buckets(self, buckets: list[int]) -> DataFrame:
-        """Current rows of the given buckets (the partition filter prunes the others)."""
-        return (self._read_stored().filter(F.col(BUCKET).isin(buckets))
-                .filter(~F.coalesce(F.col(PLACEHOLDER), F.lit(False)))
+        """Current rows of the given buckets; no other bucket is read."""
+        return (self._read_stored(buckets).filter(~F.coalesce(F.col(PLACEHOLDER), F.lit(False)))
                 .select(*[f.name for f in self.schema.fields]))
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
