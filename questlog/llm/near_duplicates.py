@@ -19,7 +19,7 @@ share a part, each is first compared with the best connected one; other pairs
 are compared only while they are in different components. So groups of
 thousands of copies cost about one comparison a document and no link between
 components is lost. A pair just at the threshold is missed with a chance of
-about 1 in 10 million, more similar pairs with far less.
+about 3 in 10 million by calculation, more similar pairs with far less.
 
 Defined results for odd input: documents without words have an empty set and
 link with nothing; a text of fewer than five words is one shingle.
