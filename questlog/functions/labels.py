@@ -29,24 +29,36 @@ def list_to_json(labels: Column) -> Column:
     return F.to_json(labels)
 
 
+# A quoted item with its escapes.
+_ITEM = r"""(?s)"[^"\\]*(?:\\.[^"\\]*)*"|'[^'\\]*(?:\\.[^'\\]*)*'"""
+
+
 def list_from_text(text: Column) -> Column:
     """Parse JSON or Python-literal list text back to an array; 'None', NULL or junk give [].
 
     Python escapes that JSON lacks ('\\xNN') are rewritten as '\\u00NN', and
-    single-quoted items and backslash escapes are accepted by the JSON reader.
+    single-quoted items, backslash escapes and raw control characters are
+    accepted by the JSON reader. It stops at the end of the first list, so text
+    after that list is looked for separately, outside the quoted items.
     """
     as_json = F.regexp_replace(text, r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})", r"$1\\u00$2")
     parsed = F.from_json(as_json, "array<string>",
-                         {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true"})
-    return F.coalesce(parsed, empty_list())
+                         {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true",
+                          "allowUnquotedControlChars": "true"})
+    is_one_list = F.regexp_replace(text, _ITEM, "").rlike(r"\A\s*\[[^\[\]]*\]\s*\z")
+    return F.coalesce(F.when(is_one_list, parsed), empty_list())
 
 
 def python_list_text(labels: Column) -> Column:
     """Render a list the way Python prints it: items in single quotes, or double quotes
-    when the item holds a single quote, joined by ', '; a NULL list is 'None'."""
-    quoted = F.transform(
-        labels,
-        lambda x: F.when(F.instr(x, "'") > 0, F.concat(F.lit('"'), x, F.lit('"')))
-        .otherwise(F.concat(F.lit("'"), x, F.lit("'"))),
-    )
-    return F.coalesce(F.concat(F.lit("["), F.array_join(quoted, ", "), F.lit("]")), F.lit("None"))
+    when the item holds single quotes only, joined by ', '; a NULL list is 'None'."""
+
+    def quoted(item: Column) -> Column:
+        escaped = item
+        for character, escape in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r"), ("\t", "\\t")):
+            escaped = F.replace(escaped, F.lit(character), F.lit(escape))
+        in_double = (F.instr(item, "'") > 0) & (F.instr(item, '"') == 0)
+        return F.when(in_double, F.concat(F.lit('"'), escaped, F.lit('"'))).otherwise(
+            F.concat(F.lit("'"), F.replace(escaped, F.lit("'"), F.lit("\\'")), F.lit("'")))
+
+    return F.coalesce(F.concat(F.lit("["), F.array_join(F.transform(labels, quoted), ", "), F.lit("]")), F.lit("None"))

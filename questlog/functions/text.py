@@ -1,9 +1,10 @@
 """Text expressions: store-page fields, entity decoding, whitespace stripping, title tokens.
 
-Store pages are read with regular expressions over the raw HTML rather than
-a parser: the three selectors test an element's whole ``class`` value and
-take its direct text, which a pattern over the opening tag captures exactly
-for flat elements, and keeps the work inside the JVM.
+Store pages are read with regular expressions over the HTML rather than a
+parser, which keeps the work inside the JVM: the three selectors test an
+element's whole ``class`` value and take its first direct text. Comments,
+scripts and styles are removed first. Only a child element that holds another
+of its own name before that text is beyond the patterns.
 """
 
 from __future__ import annotations
@@ -21,15 +22,29 @@ STRIP_PATTERN = rf"(?U)^{_WS}+|{_WS}+$"
 SPLIT_PATTERN = rf"(?U){_WS}+"
 
 
-def _opening_tag(tag: str, css_class: str) -> str:
-    """Pattern for an opening tag whose class attribute is exactly ``css_class``; group 1 = its direct text."""
+# The attributes of a tag up to its '>'; quoted values may hold one.
+_ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+'|)[^>=]*+)*+"""
+
+# Comments, and scripts and styles with their content, each to its end or the page's; or any other tag (group 2).
+_UNSEEN_OR_TAG = (r"(?is)<!--.*?(?:-->|\z)|<(script|style)(?=[\s/>])" + _ATTRIBUTES + r">.*?(?:</\1\s*>|\z)"
+                  r"|(</?[a-z]" + _ATTRIBUTES + ">)")
+
+
+def _element(tag: str, css_class: str) -> str:
+    """Pattern for an element whose class attribute is exactly ``css_class``; group 2 = its first direct text.
+
+    Child elements before that text are passed over.
+    """
     value = f"(?:\"{css_class}\"|'{css_class}')"
-    return rf"<(?i:{tag})\s(?:[^>]*\s)?(?i:class)\s*=\s*{value}(?:\s[^>]*)?>([^<]*)"
+    other = r"""(?:(?!class[\s=])[^\s=>/]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"']++))?+[\s/]*+)*+"""
+    inside = rf"[^<]*+(?:<(?!/?(?i:{tag})[\s>]|/\1\s*>)[^<]*+)*+"
+    child = rf"<(?:(?i:br|img|wbr|hr|input)(?=[\s/>]){_ATTRIBUTES}>|([a-zA-Z][a-zA-Z0-9]*+){_ATTRIBUTES}>{inside}</\1\s*>)"
+    return rf"<(?i:{tag})\s++(?i:{other}class)\s*+=\s*+{value}(?=[\s/>]){_ATTRIBUTES}>(?:{child})*+([^<]*)"
 
 
-DESCRIPTION_PATTERN = _opening_tag("div", "game_description_snippet")
-REVIEW_PATTERN = _opening_tag("span", "nonresponsive_hidden responsive_reviewdesc")
-TAG_PATTERN = _opening_tag("a", "app_tag")
+DESCRIPTION_PATTERN = _element("div", "game_description_snippet")
+REVIEW_PATTERN = _element("span", "nonresponsive_hidden responsive_reviewdesc")
+TAG_PATTERN = _element("a", "app_tag")
 
 # A character reference, or the text up to the next one.
 _REFERENCE_OR_TEXT = r"&(?:#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);|[^&]+|&"
@@ -59,9 +74,14 @@ def py_strip(text: Column) -> Column:
     return F.regexp_replace(text, STRIP_PATTERN, "")
 
 
+def visible_markup(html: Column) -> Column:
+    """A page without comments, scripts and styles, as the functions below read it."""
+    return F.regexp_replace(html, _UNSEEN_OR_TAG, "$2")
+
+
 def element_texts(html: Column, pattern: str) -> Column:
-    """Direct text of every matching element, in page order, decoded and stripped."""
-    return F.transform(F.regexp_extract_all(html, F.lit(pattern), 1),
+    """First direct text of every matching element, in page order, decoded and stripped."""
+    return F.transform(F.regexp_extract_all(html, F.lit(pattern), 2),
                        lambda t: py_strip(decode_entities(t)))
 
 

@@ -199,7 +199,8 @@ def store_page_facts(raw_store_pages: DataFrame) -> DataFrame:
     def number(words: Column, i: int, kind: str) -> Column:
         return F.when(n_spans == 0, F.lit(0).cast(kind)).otherwise(F.get(words, i).try_cast(kind))
 
-    usable = raw_store_pages.filter(is_2xx() & has_text("html"))
+    usable = (raw_store_pages.filter(is_2xx() & has_text("html"))
+              .withColumn("html", X.visible_markup(F.col("html"))))
     parsed = usable.withColumn("_numbers", numbers).select(
         "steam_appid", "fetched_at",
         number(recent, 0, "double").alias("recent_reviews_percent"),

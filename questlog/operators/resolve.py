@@ -21,7 +21,7 @@ from questlog.functions.similarity import score_pairs
 
 DEFAULT_AS_OF = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 MAX_CANDIDATES = 500
-FREQUENT_WORD_NAMES = 5000  # a word held by more catalog names than this is matched by length-nearest sets
+FREQUENT_WORD_NAMES = 5000  # a word held by more catalog names than this is matched by groups of names
 EXCLUDED_CATEGORIES = (5, 6, 7)  # mods, episodes, seasons
 
 
@@ -83,72 +83,49 @@ def console_titles_distinct(console_titles: DataFrame) -> DataFrame:
     return console_titles.select("title").filter(F.col("title").isNotNull()).distinct()
 
 
-def _subsets(items: F.Column) -> F.Column:
-    """Every non-empty subset of a (short, sorted) array, each sorted."""
-    n = F.size(items)
-    masks = F.sequence(F.lit(1), (F.pow(F.lit(2), n) - 1).cast("int"))
-    return F.transform(masks, lambda m: F.filter(
-        items, lambda _, i: m.bitwiseAND(F.pow(F.lit(2), i).cast("int")) != 0))
-
-
 def match_by_title(titles: DataFrame, catalog: DataFrame, limit: int = MAX_CANDIDATES,
                    frequent_over: int = FREQUENT_WORD_NAMES) -> DataFrame:
     """Up to ``limit`` candidate games per title that share at least one word with it.
 
     Rank: most shared words, then closest name length, then lowest id.
-    Candidates are generated without ever pairing a title with every name
-    that holds a common word:
-
-    - through a word held by at most ``frequent_over`` names, every pair is
-      emitted (token blocking, an equi-join on the word);
-    - for a set S of frequent words of a title, only the ``limit`` names
-      nearest in length among those holding all of S are emitted. They are
-      found from per-length name counts, so the work per (title, S) is the
-      number of distinct name lengths plus ``limit``.
-
-    This keeps the exact top ``limit``: a candidate whose shared words are
-    all frequent, with shared set S, is outranked by every name holding S
-    that is nearer in length, so if it is not among the ``limit`` nearest it
-    cannot be in the top ``limit``. Shared-word counts are then computed
-    exactly on the emitted pairs. When no word is frequent (checked on the
-    small per-word counts) only the first path is planned.
+    A common word never pairs a title with every name that holds it:
+
+    - a word held by at most ``frequent_over`` names gives all its pairs (an
+      equi-join on the word);
+    - names that hold the same more frequent words and are equally long form one
+      group. A title meets these groups, ranks them by shared frequent words
+      and length, and takes the names of the first groups that hold ``limit``.
+
+    This keeps the exact top ``limit``: a candidate that shares only frequent
+    words with the title is outranked by every name of an earlier group, whose
+    other words can only raise its rank. Shared words are then counted exactly
+    on the chosen pairs. The parsed names are checkpointed, as every step reads them.
     """
     t = (titles.select("title", X.clean_title(F.col("title")).alias("_clean"))
          .select("title", F.length("_clean").alias("clean_len"), X.tokens(F.col("_clean")).alias("t_toks")))
     c = (catalog.select("igdb_id", "name").filter(F.col("name").isNotNull())
-         .select("igdb_id", "name", F.length("name").alias("name_len"), X.tokens(F.col("name")).alias("c_toks")))
+         .select("igdb_id", "name", F.length("name").alias("name_len"), X.tokens(F.col("name")).alias("c_toks"))
+         .checkpoint())
     t_words = t.select("title", "clean_len", F.explode("t_toks").alias("tok"))
     c_words = c.select("igdb_id", "name_len", F.explode("c_toks").alias("tok"))
     frequent = c_words.groupBy("tok").count().filter(F.col("count") > frequent_over).select("tok")
-    if frequent.isEmpty():
-        pairs = t_words.join(c_words, "tok").select("title", "igdb_id").distinct()
-        return _rank_candidates(pairs, t, c, limit)
-
     rare_pairs = (t_words.join(c_words.join(frequent, "tok", "left_anti"), "tok")
                   .select("title", "igdb_id"))
 
-    def frequent_sets(words: DataFrame, keys: list[str]) -> DataFrame:
-        per = (words.join(frequent, "tok", "left_semi").groupBy(*keys)
-               .agg(F.array_sort(F.collect_set("tok")).alias("_f")))
-        return per.select(*keys, F.explode(_subsets(F.col("_f"))).alias("S"))
-
-    name_sets = frequent_sets(c_words, ["igdb_id", "name_len"])
-    title_sets = frequent_sets(t_words, ["title", "clean_len"])
-    per_length = name_sets.groupBy("S", "name_len").agg(F.count("*").alias("n_names"))
-    by_distance = (title_sets.join(per_length, "S")
-                   .withColumn("dist", F.abs(F.col("name_len") - F.col("clean_len"))))
-    dist_counts = by_distance.groupBy("title", "S", "dist").agg(F.sum("n_names").alias("n_at"))
-    reach = Window.partitionBy("title", "S").orderBy("dist").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cutoff = (dist_counts.withColumn("_cum", F.sum("n_at").over(reach))
-              .groupBy("title", "S")
-              .agg(F.coalesce(F.min(F.when(F.col("_cum") >= limit, F.col("dist"))), F.max("dist")).alias("_max_dist")))
-    lengths = (by_distance.join(cutoff, ["title", "S"]).filter(F.col("dist") <= F.col("_max_dist"))
-               .select("title", "S", "name_len"))
-    ranked_names = name_sets.withColumn(
-        "_id_rank", F.row_number().over(Window.partitionBy("S", "name_len").orderBy("igdb_id")))
-    frequent_pairs = (lengths.join(ranked_names.filter(F.col("_id_rank") <= limit), ["S", "name_len"])
-                      .select("title", "igdb_id"))
-
+    names = (c_words.join(frequent, "tok", "left_semi").groupBy("igdb_id", "name_len")
+             .agg(F.array_sort(F.collect_set("tok")).alias("words")))
+    groups = names.groupBy("words", "name_len").agg(F.count("*").alias("n_names"))
+    met = (t_words.join(groups.select("*", F.explode("words").alias("tok")), "tok")
+           .groupBy("title", "clean_len", "words", "name_len", "n_names").agg(F.count("*").alias("n_common"))
+           .withColumn("dist", F.abs(F.col("name_len") - F.col("clean_len"))))
+    order = Window.partitionBy("title").orderBy(F.col("n_common").desc(), "dist")
+    within_limit = (met.groupBy("title", "n_common", "dist").agg(F.sum("n_names").alias("n_at"))
+                    .withColumn("_before", F.sum("n_at").over(order) - F.col("n_at"))
+                    .filter(F.col("_before") < limit).select("title", "n_common", "dist"))
+    lowest_ids = Window.partitionBy("words", "name_len").orderBy("igdb_id")
+    first_names = names.withColumn("_n", F.row_number().over(lowest_ids)).filter(F.col("_n") <= limit)
+    frequent_pairs = (met.join(within_limit, ["title", "n_common", "dist"]).select("title", "words", "name_len")
+                      .join(first_names, ["words", "name_len"]).select("title", "igdb_id"))
     return _rank_candidates(rare_pairs.unionByName(frequent_pairs).distinct(), t, c, limit)
 
 

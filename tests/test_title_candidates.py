@@ -31,3 +31,13 @@ def test_bounded_candidates_equal_all_pairs(spark, sf001, limit, frequent_over):
     got = {tuple(r) for r in resolve.match_by_title(titles, catalog, limit, frequent_over).collect()}
     want = {tuple(r) for r in all_pairs_top(titles, catalog, limit).collect()}
     assert got == want
+
+
+def test_names_of_many_frequent_words(spark):
+    words = " ".join(f"w{i}" for i in range(30))
+    titles = spark.createDataFrame([(words,), ("w1 other",)], "title string")
+    catalog = spark.createDataFrame([(1, words), (2, words + " more"), (3, "w1"), (4, "w2 w1"), (5, None)],
+                                    "igdb_id long, name string")
+    got = {tuple(r) for r in resolve.match_by_title(titles, catalog, limit=3, frequent_over=1).collect()}
+    assert got == {tuple(r) for r in all_pairs_top(titles, catalog, 3).collect()}
+    assert (words, 1, words, 30, 1) in got
