@@ -12,51 +12,56 @@ LIST_FEATURES = ["platforms", "tags"]
 DEFAULT_SEED = 42
 
 
-def build_games_data(library: DataFrame, wishlist: DataFrame, played: DataFrame,
+def build_games_data(owned: DataFrame, wished: DataFrame, played: DataFrame, pages: DataFrame,
                      store_resolved: DataFrame, title_resolved: DataFrame,
                      catalog: DataFrame, ratings: DataFrame) -> DataFrame:
     """One row per account and resolved catalog game, combining both platforms.
 
-    Platform rows are mapped to catalog ids by joins with the resolved keys
-    (each app or title resolved once for all accounts), then combined with
-    one grouped aggregation per (account_id, igdb_id).
+    ``owned`` and ``wished`` are store games without page facts. Accounts' rows
+    are mapped to catalog ids and combined first, carrying only ids, numbers
+    and console genres. Descriptions and tags are put together once per game
+    and set of its store apps, and join the combined rows last.
     """
-    steam_ids = store_resolved.select("steam_appid", F.nullif("igdb_id", F.lit(0).cast("long")).alias("igdb_id"))
-    title_ids = title_resolved.select("title", F.nullif("igdb_id", F.lit(0).cast("long")).alias("igdb_id"))
-    steam = (library.unionByName(wishlist).join(steam_ids, "steam_appid")
-             .filter(F.col("igdb_id").isNotNull())
-             .select("account_id", "igdb_id", "steam_appid",
-                     F.lit(None).cast("string").alias("ps_np_title_id"),
+    no_catalog_id = F.lit(0).cast("long")
+    steam_ids = store_resolved.select("steam_appid", F.nullif("igdb_id", no_catalog_id).alias("igdb_id"))
+    title_ids = title_resolved.select("title", F.nullif("igdb_id", no_catalog_id).alias("igdb_id"))
+    steam = (owned.unionByName(wished).join(steam_ids.filter(F.col("igdb_id").isNotNull()), "steam_appid")
+             .select("account_id", "igdb_id", "steam_appid", F.lit(None).cast("string").alias("ps_np_title_id"),
                      "playtime", F.col("achievement_progress").alias("progress"),
-                     "all_reviews_percent", "short_description",
-                     F.col("tags").alias("labels"), "last_played"))
-    ps = (played.join(title_ids, "title").filter(F.col("igdb_id").isNotNull())
-          .select("account_id", "igdb_id", F.lit(None).cast("long").alias("steam_appid"), "ps_np_title_id",
-                  "playtime", F.col("trophy_weighted_progress").alias("progress"),
-                  F.lit(None).cast("double").alias("all_reviews_percent"),
-                  F.lit(None).cast("string").alias("short_description"),
-                  F.col("genres").alias("labels"), "last_played"))
-    games = steam.unionByName(ps).groupBy("account_id", "igdb_id").agg(
-        F.min("steam_appid").alias("steam_appid"),
+                     F.lit(None).cast("array<string>").alias("genres"), "last_played"))
+    console = (played.join(title_ids.filter(F.col("igdb_id").isNotNull()), "title")
+               .select("account_id", "igdb_id", F.lit(None).cast("long").alias("steam_appid"), "ps_np_title_id",
+                       "playtime", F.col("trophy_weighted_progress").alias("progress"), "genres", "last_played"))
+    games = steam.unionByName(console).groupBy("account_id", "igdb_id").agg(
+        F.array_sort(F.collect_set("steam_appid")).alias("_apps"),
         F.min("ps_np_title_id").alias("ps_np_title_id"),
         (F.sum("playtime") / 60.0).alias("playtime_hours"),
         F.max("progress").alias("achievement_progress"),
-        F.min_by("all_reviews_percent", "steam_appid").alias("reviews_percent"),
-        F.min_by("short_description", "steam_appid").alias("_store_description"),
-        F.array_distinct(F.flatten(F.collect_list(F.coalesce("labels", empty_list())))).alias("_labels"),
+        F.flatten(F.collect_set("genres")).alias("_genres"),
         F.max("last_played").alias("last_played"),
     )
-    facts = catalog.select("igdb_id", F.col("name").alias("title"), "platforms", "summary",
-                           F.concat(F.coalesce("genres", empty_list()), F.coalesce("themes", empty_list()),
-                                    F.coalesce("keywords", empty_list())).alias("_catalog_labels"))
-    rated = ratings.select("account_id", "igdb_id", "personal_rating")
-    out = games.join(facts, "igdb_id", "left").join(rated, ["account_id", "igdb_id"], "left")
-    description = F.when(F.length("_store_description") > 0, F.col("_store_description")).otherwise(F.col("summary"))
-    tags = F.array_sort(F.array_distinct(F.concat("_labels", F.coalesce("_catalog_labels", empty_list()))))
+    rated = games.join(ratings.select("account_id", "igdb_id", "personal_rating"), ["account_id", "igdb_id"], "left")
+    out = rated.join(_game_texts(games.select("igdb_id", "_apps").distinct(), pages, catalog), ["igdb_id", "_apps"])
     return out.select(
-        "account_id", "igdb_id", "steam_appid", "ps_np_title_id", "playtime_hours", "achievement_progress",
-        "reviews_percent", description.alias("description"), "platforms", tags.alias("tags"), "title",
-        "last_played", "personal_rating")
+        "account_id", "igdb_id", F.get("_apps", F.lit(0)).alias("steam_appid"), "ps_np_title_id", "playtime_hours",
+        "achievement_progress", "reviews_percent", "description", "platforms",
+        F.array_sort(F.array_union("_genres", "_labels")).alias("tags"), "title", "last_played", "personal_rating")
+
+
+def _game_texts(app_sets: DataFrame, pages: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per game and set of its store apps: review score, description, labels, title and platforms."""
+    of_pages = (app_sets.select("igdb_id", "_apps", F.explode("_apps").alias("steam_appid"))
+                .join(pages.select("steam_appid", "all_reviews_percent", "short_description", "tags"), "steam_appid", "left")
+                .groupBy("igdb_id", "_apps").agg(
+                    F.min_by("all_reviews_percent", "steam_appid").alias("reviews_percent"),
+                    F.min_by("short_description", "steam_appid").alias("_store_description"),
+                    F.flatten(F.collect_set("tags")).alias("_tags")))
+    facts = catalog.select("igdb_id", F.col("name").alias("title"), "platforms", "summary", "genres", "themes", "keywords")
+    labels = F.concat(*[F.coalesce(c, empty_list()) for c in ("_tags", "genres", "themes", "keywords")])
+    description = F.when(F.length("_store_description") > 0, F.col("_store_description")).otherwise(F.col("summary"))
+    return (app_sets.join(of_pages, ["igdb_id", "_apps"], "left").join(facts, "igdb_id", "left")
+            .select("igdb_id", "_apps", "reviews_percent", description.alias("description"), "platforms", "title",
+                    F.array_distinct(labels).alias("_labels")))
 
 
 def fill_defaults(games: DataFrame) -> DataFrame:
@@ -77,9 +82,9 @@ def normalize_labels(filled: DataFrame) -> DataFrame:
 
 def dedupe_games(filled: DataFrame) -> DataFrame:
     """Filled rows with clean labels; rows equal in every column (key included) kept once."""
-    clean = filled.drop(*LIST_FEATURES).join(normalize_labels(filled), ["account_id", "igdb_id"])
-    return clean.select("account_id", "igdb_id", *NUMERIC_FEATURES, "description", *LIST_FEATURES,
-                        "personal_rating").dropDuplicates()
+    return filled.select("account_id", "igdb_id", *NUMERIC_FEATURES, "description",
+                         *[normalize_label_list(F.col(c)).alias(c) for c in LIST_FEATURES],
+                         "personal_rating").dropDuplicates()
 
 
 def label_vocabulary(clean: DataFrame) -> DataFrame:
@@ -130,6 +135,12 @@ def split_bucket(seed: int) -> F.Column:
     return F.pmod(F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long"), F.lit(100))
 
 
+def learning_split(seed: int = DEFAULT_SEED) -> F.Column:
+    """'train', 'validation' or 'unrated', from a game row's own key and rating."""
+    return (F.when(F.col("personal_rating").isNull(), "unrated")
+            .when(split_bucket(seed) < 80, "train").otherwise("validation"))
+
+
 def train_validation_split(labeled: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Rated rows as 'train' (bucket < 80) or 'validation'; the same seed always splits the same way."""
     return (labeled.filter(F.col("split") == "rated")

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from questlog.functions.labels import normalize_label_list
+
 HOURS = 60.0
 
 
@@ -34,25 +36,31 @@ def account_library_summary(library: DataFrame, wishlist: DataFrame) -> DataFram
 
 
 def game_owner_counts(owned: DataFrame, wished: DataFrame) -> DataFrame:
-    rows = (owned.select("steam_appid", "account_id", "playtime", F.lit(True).alias("_owns"))
+    """Accounts that own, play and wish for each game, and its play hours.
+
+    Rows are combined per game and account first, so the counts need no distinct.
+    """
+    rows = (owned.select("steam_appid", "account_id", "playtime", F.lit(True).alias("owns"))
             .unionByName(wished.select("steam_appid", "account_id", F.lit(None).cast("double").alias("playtime"),
-                                       F.lit(False).alias("_owns"))))
-    return rows.groupBy("steam_appid").agg(
-        F.count_distinct(F.when(F.col("_owns"), F.col("account_id"))).alias("n_owners"),
-        F.count_distinct(F.when(F.col("_owns") & (F.col("playtime") > 0), F.col("account_id"))).alias("n_players"),
-        F.coalesce(F.sum(F.when(F.col("_owns"), F.col("playtime"))) / HOURS, F.lit(0.0)).alias("playtime_hours"),
-        F.count_distinct(F.when(~F.col("_owns"), F.col("account_id"))).alias("n_wishers"),
-    )
+                                       F.lit(False).alias("owns"))))
+    accounts = rows.groupBy("steam_appid", "account_id").agg(
+        F.bool_or("owns").alias("owns"), F.bool_or(~F.col("owns")).alias("wishes"),
+        F.max("playtime").alias("longest"), F.sum("playtime").alias("playtime"))
+    return accounts.groupBy("steam_appid").agg(
+        F.count_if("owns").alias("n_owners"), F.count_if(F.col("longest") > 0).alias("n_players"),
+        F.coalesce(F.sum("playtime") / HOURS, F.lit(0.0)).alias("playtime_hours"),
+        F.count_if("wishes").alias("n_wishers"))
 
 
-def approx_game_owners(attached: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct accounts per catalog game, estimated with HyperLogLog++ sketches.
+def approx_game_owners(attached: DataFrame, log2_buckets: int = 13) -> DataFrame:
+    """Distinct accounts per catalog game, estimated with HyperLogLog sketches.
 
-    Sketches merge on the map side, so even a game held by most accounts
-    costs one small sketch per task instead of a shuffle of its account ids.
+    Sketches merge on the map side and stay small while a game has few
+    accounts, so a game held by most accounts costs one sketch per task
+    instead of a shuffle of its account ids. The standard error is about 1%.
     """
-    return (attached.filter(F.col("igdb_id").isNotNull())
-            .groupBy("igdb_id").agg(F.approx_count_distinct("account_id", rsd).alias("approx_accounts")))
+    return (attached.filter(F.col("igdb_id").isNotNull()).groupBy("igdb_id")
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("account_id", F.lit(log2_buckets))).alias("approx_accounts")))
 
 
 def playtime_quantiles_by_game(owned: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -64,15 +72,17 @@ def playtime_quantiles_by_game(owned: DataFrame, accuracy: int = 10_000) -> Data
     ).select("steam_appid", "n_players", F.col("_q")[0].alias("p50_minutes"), F.col("_q")[1].alias("p90_minutes"))
 
 
-def cross_platform_games(library: DataFrame, played: DataFrame, attached: DataFrame) -> DataFrame:
-    ids = attached.filter(F.col("igdb_id").isNotNull()).select("platform", "account_id", "platform_id", "igdb_id")
-    steam = (library.select("account_id", F.col("steam_appid").cast("string").alias("platform_id"), "playtime")
-             .join(ids.filter(F.col("platform") == "steam").drop("platform"), ["account_id", "platform_id"])
-             .groupBy("account_id", "igdb_id").agg((F.sum("playtime") / HOURS).alias("steam_hours")))
-    ps = (played.select("account_id", F.col("ps_np_title_id").alias("platform_id"), "playtime")
-          .join(ids.filter(F.col("platform") == "playstation").drop("platform"), ["account_id", "platform_id"])
-          .groupBy("account_id", "igdb_id").agg((F.sum("playtime") / HOURS).alias("ps_hours")))
-    return steam.join(ps, ["account_id", "igdb_id"])
+def cross_platform_games(owned: DataFrame, console_titles: DataFrame,
+                         store_resolved: DataFrame, title_resolved: DataFrame) -> DataFrame:
+    """Games that an account has on both platforms, with the play hours on each."""
+
+    def hours(games: DataFrame, resolved: DataFrame, key: str, name: str) -> DataFrame:
+        return (games.select("account_id", key, "playtime")
+                .join(resolved.select(key, "igdb_id").filter(F.col("igdb_id") != 0), key)
+                .groupBy("account_id", "igdb_id").agg((F.sum("playtime") / HOURS).alias(name)))
+
+    return hours(owned, store_resolved, "steam_appid", "steam_hours").join(
+        hours(console_titles, title_resolved, "title", "ps_hours"), ["account_id", "igdb_id"])
 
 
 def wishlist_owned_overlap(owned: DataFrame, wished: DataFrame) -> DataFrame:
@@ -105,14 +115,14 @@ def completed_games(library: DataFrame, played: DataFrame) -> DataFrame:
     return steam.unionByName(ps)
 
 
-def tag_playtime_share(games: DataFrame, clean_labels: DataFrame) -> DataFrame:
+def tag_playtime_share(games: DataFrame) -> DataFrame:
     """Hours per account and clean tag, and their share of the account's played hours.
 
     The account total is a window over the (unexploded) games, so each game
     counts once; the per-tag sums then reuse the window's partitioning by account.
     """
-    played = (games.filter(F.col("playtime_hours") > 0).select("account_id", "igdb_id", "playtime_hours")
-              .join(clean_labels.select("account_id", "igdb_id", "tags"), ["account_id", "igdb_id"], "left"))
+    played = games.filter(F.col("playtime_hours") > 0).select(
+        "account_id", "playtime_hours", normalize_label_list(F.col("tags")).alias("tags"))
     with_total = played.withColumn("_total", F.sum("playtime_hours").over(Window.partitionBy("account_id")))
     return (with_total.select("account_id", "playtime_hours", "_total", F.explode("tags").alias("tag"))
             .groupBy("account_id", "tag")

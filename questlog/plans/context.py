@@ -94,14 +94,23 @@ class Landing:
         return ingest.latest_ratings(self.raw("ratings"))
 
     # -- platform tables ----------------------------------------------------
+    @cached_property
+    def library_progress(self) -> DataFrame:
+        """Library rows with achievements but without store-page facts."""
+        return enrich.enrich_achievements(self.owned_games, self.achievement_progress)
+
+    @cached_property
+    def wished_games(self) -> DataFrame:
+        """Wishlist rows in the library's shape, without store-page facts."""
+        return enrich.conform_wishlist(self.wishlist_pages)
+
     @cached_property
     def steam_library(self) -> DataFrame:
-        owned = enrich.enrich_achievements(self.owned_games, self.achievement_progress)
-        return enrich.steam_table(owned, self.store_pages)
+        return enrich.steam_table(self.library_progress, self.store_pages)
 
     @cached_property
     def steam_wishlist(self) -> DataFrame:
-        return enrich.steam_table(enrich.conform_wishlist(self.wishlist_pages), self.store_pages)
+        return enrich.steam_table(self.wished_games, self.store_pages)
 
     @cached_property
     def ps_played_titles(self) -> DataFrame:
@@ -165,8 +174,8 @@ class Landing:
     # -- learning rows -------------------------------------------------------
     @cached_property
     def games_data(self) -> DataFrame:
-        return features.build_games_data(self.steam_library, self.steam_wishlist, self.ps_played_titles,
-                                         self.store_resolved, self.title_resolved, self.igdb_data,
+        return features.build_games_data(self.library_progress, self.wished_games, self.ps_played_titles,
+                                         self.store_pages, self.store_resolved, self.title_resolved, self.igdb_data,
                                          self.latest_ratings).checkpoint()
 
     @cached_property

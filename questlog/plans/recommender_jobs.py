@@ -87,10 +87,7 @@ def fit_and_score(spark: SparkSession, tables_dir: str,
     many times, and the checkpoint also cuts the long lineage behind them.
     """
     land = land or Landing(spark, tables_dir, reuse_ingest=True)
-    rows = (land.deduped.join(land.labeled, ["account_id", "igdb_id"])
-            .join(land.splits.withColumnRenamed("split", "_ml_split"), ["account_id", "igdb_id"], "left")
-            .withColumn("split", F.coalesce("_ml_split", "split")).drop("_ml_split")
-            .checkpoint())
+    rows = land.deduped.withColumn("split", features.learning_split()).checkpoint()
     vocab = model.vocabulary_lists(land.vocabulary)
     train = rows.filter(F.col("split") == "train")
     fitted = model.fit(train, vocab, settings)

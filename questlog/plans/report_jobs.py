@@ -11,7 +11,7 @@ from questlog.plans.context import Landing
 def account_library_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account: games owned and played, play hours, achievement progress, wishlist size."""
     land = Landing(spark, tables_dir)
-    return reports.account_library_summary(land.steam_library, land.steam_wishlist)
+    return reports.account_library_summary(land.library_progress, land.wishlist_pages)
 
 
 def game_owner_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,7 +33,8 @@ def playtime_quantiles_by_game(spark: SparkSession, tables_dir: str) -> DataFram
 def cross_platform_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Games an account has on both platforms, with play hours on each."""
     land = Landing(spark, tables_dir)
-    return reports.cross_platform_games(land.steam_library, land.ps_played_titles, land.attached)
+    return reports.cross_platform_games(land.owned_games, land.console_titles,
+                                        land.store_resolved, land.title_resolved)
 
 
 def wishlist_owned_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,10 +46,9 @@ def wishlist_owned_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def completed_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Games with every achievement or every trophy earned."""
     land = Landing(spark, tables_dir)
-    return reports.completed_games(land.steam_library, land.ps_played_titles)
+    return reports.completed_games(land.library_progress, land.ps_played_titles)
 
 
 def tag_playtime_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each account's play hours spread over clean tags."""
-    land = Landing(spark, tables_dir)
-    return reports.tag_playtime_share(land.games_data, land.clean_labels)
+    return reports.tag_playtime_share(Landing(spark, tables_dir).games_data)
