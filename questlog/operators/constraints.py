@@ -11,71 +11,57 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class TableRules:
-    """The key and the rules of one stored table."""
+    """The key of one stored table, its columns without NULLs and whether the key is unique."""
 
     table: str
     key: tuple[str, ...]
     not_null: tuple[str, ...] = ()
-    unique: tuple[str, ...] = ()
+    unique: bool = False
 
 
 RULES = {
     "steam_library": TableRules("steam_library", ("account_id", "steam_appid"),
-                                ("steam_appid", "title"), ("account_id", "steam_appid")),
+                                ("steam_appid", "title"), unique=True),
     "steam_wishlist": TableRules("steam_wishlist", ("account_id", "steam_appid"),
-                                 ("steam_appid", "title"), ("account_id", "steam_appid")),
+                                 ("steam_appid", "title"), unique=True),
     "ps_played_titles": TableRules("ps_played_titles", ("account_id", "ps_np_title_id"), ("ps_np_title_id",)),
-    "igdb_data": TableRules("igdb_data", ("igdb_id",), (), ("igdb_id",)),
+    "igdb_data": TableRules("igdb_data", ("igdb_id",), unique=True),
 }
 
-_OUT = ["table_name", "rule", "key", "n_rows"]
-
-
 def _key_text(cols: list[str]) -> F.Column:
     return F.concat_ws("/", *[F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in cols])
 
 
-def violations(df: DataFrame, rules: TableRules) -> DataFrame | None:
-    """One row per violated rule and offending key, with the number of rows involved."""
-    parts = []
-    for column in rules.not_null:
-        others = [k for k in rules.key if k != column]
-        parts.append(
-            df.filter(F.col(column).isNull())
-            .groupBy(_key_text(others).alias("key")).count()
-            .select(F.lit(rules.table).alias("table_name"), F.lit(f"not_null:{column}").alias("rule"),
-                    "key", F.col("count").alias("n_rows")))
+def violations(df: DataFrame, rules: TableRules) -> DataFrame:
+    """One row per violated rule and offending key, with the number of rows involved.
+
+    All rules of a table are judged on one aggregation by its key.
+    """
+    keys = df.groupBy(*rules.key).agg(
+        F.count("*").alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in rules.not_null])
+
+    def found(rule: str, columns: list[str], n_rows: F.Column) -> F.Column:
+        return F.struct(F.lit(rule).alias("rule"), _key_text(columns).alias("key"), n_rows.alias("n_rows"))
+
+    judged = [found(f"not_null:{c}", [k for k in rules.key if k != c], F.col(f"_null_{c}")) for c in rules.not_null]
     if rules.unique:
-        cols = list(rules.unique)
-        parts.append(
-            df.filter(reduce(lambda x, y: x & y, [F.col(c).isNotNull() for c in cols]))
-            .groupBy(*cols).count().filter(F.col("count") > 1)
-            .select(F.lit(rules.table).alias("table_name"),
-                    F.lit("unique:" + ",".join(cols)).alias("rule"),
-                    _key_text(cols).alias("key"), F.col("count").alias("n_rows")))
-    out = None
-    for p in parts:
-        out = p if out is None else out.unionByName(p)
-    return out
+        complete = reduce(lambda x, y: x & y, [F.col(c).isNotNull() for c in rules.key])
+        repeated = F.when(complete & (F.col("_rows") > 1), F.col("_rows")).otherwise(F.lit(0))
+        judged.append(found("unique:" + ",".join(rules.key), list(rules.key), repeated))
+    return (keys.select(F.explode(F.filter(F.array(*judged), lambda v: v["n_rows"] > 0)).alias("v"))
+            .select(F.lit(rules.table).alias("table_name"), "v.rule", "v.key", "v.n_rows"))
 
 
 def check_constraints(candidates: dict[str, DataFrame]) -> DataFrame:
     """Violations of every table's rules, over the given candidate rows."""
-    out = None
-    for table, df in candidates.items():
-        v = violations(df, RULES[table])
-        if v is not None:
-            out = v if out is None else out.unionByName(v)
-    return out
+    return reduce(DataFrame.unionByName, [violations(df, RULES[table]) for table, df in candidates.items()])
 
 
 class ConstraintViolation(RuntimeError):
     """Raised to stop a refresh when candidate rows break a NOT NULL or UNIQUE rule."""
 
 
-def assert_no_violations(found: DataFrame | None) -> None:
-    if found is None:
-        return
+def assert_no_violations(found: DataFrame) -> None:
     sample = found.limit(20).collect()
     if sample:
         listed = "; ".join(f"{r['table_name']} {r['rule']} {r['key']} ({r['n_rows']} rows)" for r in sample)

@@ -66,7 +66,8 @@ def _build(spark: SparkSession, tables_dir: str, table: str, warehouse_root: str
     land = Landing(spark, tables_dir)
     store = _store(spark, warehouse_root)
     all_candidates = candidates(land)
-    constraints.assert_no_violations(constraints.check_constraints({t: all_candidates[t] for t in checked}))
+    if checked:
+        constraints.assert_no_violations(constraints.check_constraints({t: all_candidates[t] for t in checked}))
     version, _ = store.commit({table: getattr(land, table), **quarantine_tables(land, TABLE_SOURCES[table])})
     return store.read(table, version)
 

@@ -50,22 +50,14 @@ SOURCES: dict[str, Source] = {
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one landed or plain table with its declared schema.
 
-    Response texts are parsed right after the scan, so a landed table that
-    arrives in fewer splits than the session can run at once (one large
-    file, one row group) is spread round-robin first; a table landed as
-    many files already scans in parallel and is left alone.
+    Response texts are parsed right after the scan, with one task per split. For
+    tables that land as a few large row groups, set ``questlog.landed.partitions``
+    in the session: landed rows are then dealt to that many tasks first.
     """
     schema = RAW_SCHEMAS.get(name) or PLAIN_SCHEMAS[name]
     df = spark.read.schema(schema).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    if name in RAW_SCHEMAS:
-        try:
-            parallelism = spark.sparkContext.defaultParallelism
-            splits = df.rdd.getNumPartitions()
-        except Exception:  # sessions without RDD access (Spark Connect) keep the scan as planned
-            return df
-        if splits < parallelism:
-            df = df.repartition(parallelism)
-    return df
+    partitions = spark.conf.get("questlog.landed.partitions", None)
+    return df.repartition(int(partitions)) if partitions and name in RAW_SCHEMAS else df
 
 
 def is_2xx(status: Column | str = "status") -> Column:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from questlog.plans import identity_jobs, table_jobs
+from questlog.operators import resolve
+from questlog.plans import identity_jobs, report_jobs
 from questlog.plans.context import Landing
 
 
@@ -14,7 +15,7 @@ def physical_plan(df) -> str:
 
 @pytest.mark.parametrize("make", [
     lambda spark, d: identity_jobs.match_by_url(spark, d),
-    lambda spark, d: identity_jobs.match_by_title(spark, d),
+    lambda spark, d: resolve.match_by_title(Landing(spark, d).console_title_names, Landing(spark, d).catalog_games),
     lambda spark, d: Landing(spark, d).id_mapping,
 ])
 def test_no_cross_products(spark, sf001, make):
@@ -22,6 +23,7 @@ def test_no_cross_products(spark, sf001, make):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
-def test_raw_scans_prune_columns(spark, sf001):
-    plan = physical_plan(table_jobs.check_constraints(spark, sf001))
-    assert "ReadSchema: struct<igdb_id:bigint,status:int,fetched_at:timestamp,body:string>" in plan
+@pytest.mark.parametrize("report", [report_jobs.account_library_summary, report_jobs.completed_games])
+def test_reports_read_no_store_pages(spark, sf001, report):
+    plan = physical_plan(report(spark, sf001))
+    assert "raw_achievements.parquet" in plan and "raw_store_pages.parquet" not in plan
