@@ -1,7 +1,9 @@
 """A support vector machine over pieces of words, with a gapped subsequence kernel.
 
 Two pieces are alike when they share three-letter subsequences; a subsequence
-spread over more letters counts less. So `idxiot` is still close to `idiot`.
+spread over more letters counts less. So `idxiot` is still close to `idiot`;
+`altered` gives such forms of a piece to learn from, as in short words one more
+letter breaks most of the subsequences.
 Nystroem landmarks turn the kernel into a fixed number of features: a piece's
 features are its kernel values with the landmark pieces, whitened by the
 landmarks' own kernel matrix.
@@ -15,7 +17,7 @@ import numpy as np
 
 #: Letters in a piece at most, and letters from one piece's start to the next.
 LENGTH, STEP = 7, 2
-_DECAY = 0.4
+_DECAY = 0.6
 #: Added to a piece's squared length, so that two or three letters never count as a full match.
 _DAMPING = 1.0
 _NONE = 63
@@ -35,6 +37,12 @@ def pieces(word: bytes) -> list[bytes]:
     return [word] if last <= 0 else [word[i : i + LENGTH] for i in (*range(0, last, STEP), last)]
 
 
+def altered(piece: bytes, n: int, rng: np.random.Generator) -> list[bytes]:
+    """The piece `n` times with a random letter put in at a random place inside the word."""
+    places = rng.integers(1 + piece.startswith(b"^"), len(piece), n)
+    return [(piece[:i] + bytes([x]) + piece[i:])[:LENGTH] for i, x in zip(places, rng.integers(97, 123, n).tolist())]
+
+
 def _codes(items: list[bytes]) -> np.ndarray:
     """Letter classes, one row per piece."""
     return _CLASS[np.array(items, dtype=f"S{LENGTH}").view(np.uint8).reshape(len(items), LENGTH)]
@@ -112,8 +120,12 @@ def fit_hinge(x: np.ndarray, y: np.ndarray, cost: np.ndarray, rounds: int = 500,
     return w
 
 
-def fit(positive: dict[bytes, int], negative: list[bytes], landmarks: list[bytes]) -> PieceClassifier:
-    """Train on pieces of both classes. Positive pieces weigh by their counts; both classes weigh the same."""
+def fit(positive: dict[bytes, float], negative: dict[bytes, int], landmarks: list[bytes]) -> PieceClassifier:
+    """Train on pieces of both classes, which weigh the same.
+
+    Positive pieces weigh by their counts, negative ones by the roots of theirs:
+    frequent clean words must not pass for insults, and rare ones still count.
+    """
     model = PieceClassifier(landmarks)
     values, vectors = np.linalg.eigh(model.features(landmarks).astype(float))
     keep = values > 1e-3
@@ -121,7 +133,8 @@ def fit(positive: dict[bytes, int], negative: list[bytes], landmarks: list[bytes
     x = model.features([*positive, *negative]) @ whiten
     y = np.r_[np.ones(len(positive)), -np.ones(len(negative))]
     counts = np.fromiter(positive.values(), dtype=float)
-    cost = np.r_[counts / counts.sum(), np.full(len(negative), 1 / len(negative))]
+    others = np.sqrt(np.fromiter(negative.values(), dtype=float))
+    cost = np.r_[counts / counts.sum(), others / others.sum()]
     w = fit_hinge(x, y, cost)
     model.set_weights(whiten @ w[:-1], float(w[-1]))
     return model

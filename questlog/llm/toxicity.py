@@ -2,8 +2,9 @@
 
 Insults are learnt from labelled documents: pieces of words that many toxic
 sentences and hardly any clean ones hold are the positive examples, pieces of
-clean sentences the negative ones. The kernel tolerates gaps, so insults with
-letters or signs put in between are still found. A text's score follows its
+clean sentences the negative ones. Signs within words are left out, the kernel
+tolerates gaps, and the positive examples are also learnt with one more letter
+inside, so most insults altered in these ways are still found. A text's score follows its
 most suspicious words, wherever in the text they stand.
 
 The model is trained on a bounded sample (`EXAMPLES` documents a class); every
@@ -31,6 +32,8 @@ from questlog.llm.storage import read
 #: Labelled documents to learn from, of each class, at most.
 EXAMPLES = 2500
 _LANDMARKS = 128
+#: Forms of each positive piece with one more letter, and what they weigh together against the piece itself.
+_ALTERED, _ALTERED_WEIGHT = 8, 0.3
 #: A text is judged by so many of its words, the most suspicious ones.
 _HIGHEST = 3
 #: Words scored once and remembered by a task, at most; then it starts anew.
@@ -89,15 +92,21 @@ def train(examples: list[tuple[int, str]]) -> ToxicityModel:
     common = sorted(clean, key=lambda p: (-clean[p], p))
     if not positive or not common:
         return ToxicityModel(None)
-    picked = np.random.default_rng(0).integers(0, len(common), 8000)
+    rng = np.random.default_rng(0)
+    learnt = Counter(positive)
+    for piece, count in positive.items():
+        for form in string_kernel.altered(piece, _ALTERED, rng):
+            if form not in clean:
+                learnt[form] += count * _ALTERED_WEIGHT / _ALTERED
+    picked = rng.integers(0, len(common), 8000)
     negative = list(dict.fromkeys(common[:4000] + [common[i] for i in picked]))
     landmarks = list(dict.fromkeys([*positive][:_LANDMARKS] + common[: _LANDMARKS // 2]))
     for _ in range(2):  # the second time with the clean pieces that the first took for insults
-        model = string_kernel.fit(positive, negative, landmarks)
+        model = string_kernel.fit(learnt, {p: clean[p] for p in negative}, landmarks)
         values = model.decide(common)
         hardest = [common[i] for i in np.argsort(-values, kind="stable")[:6000] if values[i] > -0.5]
         negative = list(dict.fromkeys(negative + hardest))
-    model = string_kernel.fit(positive, negative, landmarks)
+    model = string_kernel.fit(learnt, {p: clean[p] for p in negative}, landmarks)
     trained = ToxicityModel(model)
     seen = {y: trained.highest(texts[y]) for y in (1, 0)}
     y = np.r_[np.ones(len(seen[1])), -np.ones(len(seen[0]))]

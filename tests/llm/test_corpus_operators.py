@@ -81,6 +81,19 @@ def test_insults_with_gaps_are_found():
     assert toxicity.train([(0, "only clean")]).scores(["a", ""]).tolist() == [0, 0]
 
 
+def test_short_insults_with_one_more_letter_are_found():
+    rng = random.Random(6)
+    syllable = lambda: rng.choice("bdglmnrst") + rng.choice("aeiou")
+    word = lambda: "".join(syllable() for _ in range(rng.randint(1, 3))) + rng.choice(["", "n", "t", "d"])
+    plain = lambda: " ".join(word() for _ in range(30))  # made-up words, many of them close to the insults
+    insults = ["idiot", "stupid"]
+    examples = [(0, plain()) for _ in range(150)] + [(1, f"{plain()}. {rng.choice(insults)} {plain()}") for _ in range(60)]
+    model = toxicity.train(examples)
+    assert (model.scores([plain() for _ in range(300)]) >= 0.5).mean() < 0.02
+    altered = [w[:i] + letter + w[i:] for w in insults for i in range(1, len(w)) for letter in "xqjkw"]
+    assert (model.scores([f"{plain()} {w} {plain()}" for w in altered]) >= 0.5).mean() > 0.9
+
+
 def test_kernel_equals_its_definition():
     def subsequences(piece):
         found = {}
