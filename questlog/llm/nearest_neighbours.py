@@ -8,8 +8,7 @@ compares the best ranked with exact inner products.
 
 Files are cut into blocks, so one pivot that very many vectors are close to is
 spread over tasks. The pivots are a sample of `PIVOTS` vectors; every vector is
-indexed. In a table of fewer than `EXACT_BELOW` vectors each query looks into
-all files.
+indexed. Queries look into the same number of files whatever the table's size.
 
 Defined results for odd input: vectors that are NULL, all zero, of another
 length than most, or hold NULL or non-finite components take no part; equal
@@ -29,8 +28,7 @@ from questlog.llm.storage import read, staged
 
 PIVOTS = 128
 #: Pivots whose files a vector is posted in, and pivots whose files a query looks into.
-POSTED, PROBED = 8, 16
-EXACT_BELOW = 3000
+POSTED, PROBED = 8, 32
 #: Of a block, the share that is compared exactly, and the least number.
 RERANKED_SHARE, RERANKED_LEAST = 0.15, 250
 _BLOCK_VECTORS, _BLOCK_QUERIES = 4000, 4000
@@ -100,13 +98,12 @@ def search(vectors: DataFrame, is_query: Column, nearest: int = 20) -> DataFrame
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).select("embedding").collect()
     pivots = np.array([row[0] for row in sample], dtype=np.float64).reshape(len(sample), -1)
     indexed = staged(index(vectors, pivots))
-    probed = PIVOTS if count < EXACT_BELOW else PROBED
     blocks = 1 + count * POSTED // (PIVOTS * _BLOCK_VECTORS)
     query_blocks = 1 + count * PROBED // (PIVOTS * _BLOCK_QUERIES)
     posted = (indexed.select("vec_id", "vector", "places", F.explode(F.slice("files", 1, POSTED)).alias("file"))
               .select("*", (F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).cast("int").alias("block"), _each(query_blocks).alias("part")))
     asked = (indexed.filter(is_query)
-             .select("vec_id", "vector", "places", F.explode(F.slice("files", 1, probed)).alias("file"),
+             .select("vec_id", "vector", "places", F.explode(F.slice("files", 1, PROBED)).alias("file"),
                      F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).cast("int").alias("part"))
              .select("*", _each(blocks).alias("block")))
     keys = ["file", "block", "part"]

@@ -126,9 +126,9 @@ def test_tokens_equal_the_public_encoder(spark):
     assert byte_bpe.token_report(no_documents(spark)).count() == 0
 
 
-@pytest.mark.parametrize("exact_below, least_recall", [(3000, 1.0), (0, 0.9)])
-def test_neighbours_against_all_inner_products(spark, monkeypatch, exact_below, least_recall):
-    monkeypatch.setattr(nearest_neighbours, "EXACT_BELOW", exact_below)
+@pytest.mark.parametrize("probed, least_recall", [(nearest_neighbours.PIVOTS, 1.0), (nearest_neighbours.PROBED, 0.9)])
+def test_neighbours_against_all_inner_products(spark, monkeypatch, probed, least_recall):
+    monkeypatch.setattr(nearest_neighbours, "PROBED", probed)
     x = np.random.default_rng(5).normal(size=(900, 24))
     x[100:400] = x[100]  # a large group of equal vectors
     rows = [(i, [float(v) for v in r]) for i, r in enumerate(x)]
@@ -147,6 +147,14 @@ def test_neighbours_against_all_inner_products(spark, monkeypatch, exact_below,
     assert hits / (20 * len(by_query)) >= least_recall
 
 
+def test_small_tables_are_searched_through_the_index_too(spark, monkeypatch):
+    monkeypatch.setattr(nearest_neighbours, "PROBED", 1)
+    x = np.random.default_rng(8).normal(size=(300, 24))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours.search(table, F.col("vec_id") % 20 == 0)
+    assert 0 < found.agg(F.max("rank")).first()[0] and found.count() < 15 * 20  # one file holds too few for all
+
+
 def test_preferences_share_one_prompt(spark):
     schema = "conv_id long, turn int, role string, text string"
     chosen = spark.createDataFrame([(1, 0, "user", "hi"), (1, 0, "user", "hi"), (1, 1, "assistant", "good"),
