@@ -8,8 +8,11 @@ about 2**-63 a pair.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
@@ -44,6 +47,16 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, offsets - offsets[0]
 
 
+def portions(texts: pa.Array, most_bytes: int) -> Iterator[tuple[int, int]]:
+    """Ranges of neighbouring texts that have at most `most_bytes` together; a longer text is alone."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at, done = 0, 0
+    while at < len(ends):
+        to = max(at + 1, int(np.searchsorted(ends, done + most_bytes, side="right")))
+        yield at, to
+        at, done = to, int(ends[to - 1])
+
+
 def word_bounds(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and for each text the number of its first word (with the total as last)."""
     inside = ~_IS_SPACE[raw]
