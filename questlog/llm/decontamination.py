@@ -30,19 +30,14 @@ from questlog.llm.storage import broadcast_if_small, read, staged
 WINDOW_WORDS = 10
 #: Size of the hash set in bits.
 SET_BITS = 2**22
-_SIGNS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+_SIGNS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
+_SIGN_PATTERN = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 
 
 def words(text: Column) -> Column:
     """The normalised words of a text."""
-    text = F.coalesce(text, F.lit(""))
-    only_ascii = F.octet_length(text) == F.length(text)  # then lower() does just what is wanted, and faster
-    plain = F.when(only_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
-    return F.regexp_extract_all(plain, F.lit(f"[^{_SIGNS}]+"), F.lit(0))
-
-
-def _hashes(listed: Column) -> Column:
-    return F.transform(listed, lambda word: F.xxhash64(word))
+    plain = F.translate(F.coalesce(text, F.lit("")), ascii_uppercase + _SIGNS, ascii_lowercase + " " * len(_SIGNS))
+    return F.array_remove(F.split(plain, " "), "")
 
 
 def _starts(listed: Column, length: Column) -> Column:
@@ -51,20 +46,26 @@ def _starts(listed: Column, length: Column) -> Column:
     return F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
 
 
+def _slot(listed: Column, places: list[Column]) -> Column:
+    """The bit of the hash set that stands for a window, from the words at four places in it."""
+    return F.pmod(F.xxhash64(*[F.get(listed, place) for place in places]), F.lit(SET_BITS))
+
+
 def benchmark_windows(items: DataFrame) -> DataFrame:
-    """(item_id, length, window, hash) for every distinct window of the items (item_id, text)."""
+    """(item_id, length, window, slot) for every distinct window of the items (item_id, text)."""
     listed = items.select("item_id", words(F.col("text")).alias("words")).filter(F.size("words") > 0)
     length = F.least(F.size("words"), F.lit(WINDOW_WORDS))
     return (listed.select("item_id", length.alias("length"), F.explode(F.transform(
                 _starts(F.col("words"), length), lambda i: F.slice("words", i, length))).alias("words"))
-            .select("item_id", "length", F.array_join("words", " ").alias("window"), F.xxhash64(_hashes(F.col("words"))).alias("hash"))
+            .select("item_id", "length", F.array_join("words", " ").alias("window"),
+                    _slot(F.col("words"), [((F.col("length") - 1) * i / 3).cast("int") for i in range(4)]).alias("slot"))
             .distinct())
 
 
 def _hash_set(windows: DataFrame) -> Column:
     """A bitmap of the windows' hashes as an array of 64-bit numbers; its size is fixed."""
-    slot = windows.select(F.pmod("hash", F.lit(SET_BITS)).alias("slot"))
-    rows = slot.groupBy(F.expr("slot div 64").alias("place")).agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bits")).collect()
+    rows = (windows.groupBy(F.expr("slot div 64").alias("place"))
+            .agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bits")).collect())
     bitmap = [0] * (SET_BITS // 64)
     for row in rows:
         bitmap[row["place"]] = row["bits"]
@@ -80,20 +81,24 @@ def occurrences(docs: DataFrame, windows: DataFrame, *kept: Column) -> tuple[Dat
     known = _hash_set(windows)
     lengths = [row[0] for row in windows.select("length").distinct().collect()]  # ten at most
 
-    def hit(window: Column) -> Column:
-        slot = F.pmod(F.xxhash64(window), F.lit(SET_BITS))
-        bits = F.get(known, F.shiftright(slot, 6).cast("int"))
-        return F.call_function("getbit", bits, (slot % 64).cast("int")) == 1
+    def slots(length: int) -> Column:
+        places = [(length - 1) * i // 3 - 1 for i in range(4)]
+        return F.transform(_starts(F.col("words"), F.lit(length)), lambda i: _slot(F.col("words"), [i + p for p in places]))
 
     def found(length: int) -> Column:
-        starts = F.filter(_starts(F.col("hashes"), F.lit(length)), lambda i: hit(F.slice("hashes", i, length)))
+        def hit(i: Column) -> Column:
+            slot = F.get(f"slots_{length}", i - 1)
+            return F.getbit(F.get(known, F.shiftright(slot, 6).cast("int")), slot.bitwiseAND(63).cast("int")) == 1
+
+        starts = F.filter(_starts(F.col("words"), F.lit(length)), hit)
         return F.transform(starts, lambda i: F.struct(i.alias("start"), F.lit(length).alias("length"),
                                                      F.array_join(F.slice("words", i, length), " ").alias("window")))
 
     nothing = F.array().cast("array<struct<start: int, length: int, window: string>>")
-    rows = staged(docs.select(*kept, words(F.col("text")).alias("words")).withColumn("hashes", _hashes(F.col("words")))
+    rows = staged(docs.select(*kept, words(F.col("text")).alias("words"))
+                  .select("*", *[slots(n).alias(f"slots_{n}") for n in lengths])
                   .select(F.monotonically_increasing_id().alias("row_id"), F.size("words").cast("long").alias("n_words"),
-                          F.concat(nothing, *map(found, lengths)).alias("found"), *[c for c in docs.select(*kept).columns]))
+                          F.concat(nothing, *map(found, lengths)).alias("found"), *docs.select(*kept).columns))
     candidates = rows.filter(F.size("found") > 0).select("row_id", F.inline("found"))
     return rows.drop("found"), staged(candidates.join(broadcast_if_small(windows.select("window").distinct()), "window", "left_semi"))
 
@@ -132,8 +137,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def remove_benchmark_words(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of `docs`, all columns, with `text` without the words of benchmark windows and the signs after them."""
     rows, hits = occurrences(docs, staged(benchmark_windows(benchmark)), F.struct(*docs.columns).alias("row"))
-    pieces = F.regexp_extract_all("row.text", F.lit(f"[^{_SIGNS}]+[{_SIGNS}]*"), F.lit(0))
-    before = F.regexp_extract("row.text", f"^[{_SIGNS}]*", 0)
+    pieces = F.regexp_extract_all("row.text", F.lit(f"[^{_SIGN_PATTERN}]+[{_SIGN_PATTERN}]*"), F.lit(0))
+    before = F.regexp_extract("row.text", f"^[{_SIGN_PATTERN}]*", 0)
     parted = rows.join(_spans(hits), "row_id", "left").withColumn("pieces", F.when(F.col("spans").isNotNull(), pieces))
 
     def between(i: Column) -> Column:
