@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from questlog.llm.rows import drop_rows, with_text_hash
 from questlog.llm.storage import read, staged
 
 #: White space that is not already one single space.
@@ -43,15 +44,16 @@ def fingerprints_verified(docs: DataFrame) -> bool:
 
 
 def recipes(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_sha256, recipe) for every row of `docs` (doc_id, text).
+    """`docs` with text_sha256 and recipe in the place of text.
 
     Identifiers are 64-bit fingerprints once these are verified over the whole
     corpus. If any fingerprint stands for two contents, SHA-256 digests of the
     chunks take their place.
     """
     verified = fingerprints_verified(docs)
-    text = docs.select("doc_id", normalized(F.col("text")).alias("text"))
-    return text.select("doc_id", F.sha2("text", 256).alias("text_sha256"),
+    others = [c for c in docs.columns if c != "text"]
+    text = docs.select(*others, normalized(F.col("text")).alias("text"))
+    return text.select(*others, F.sha2("text", 256).alias("text_sha256"),
                        F.transform(chunks(F.col("text")), lambda chunk: F.xxhash64(chunk) if verified
                                    else F.sha2(chunk, 256)).alias("recipe"))
 
@@ -70,9 +72,9 @@ def duplicate_report(docs: DataFrame) -> DataFrame:
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of `docs`, all columns, whose text has no equal under a smaller doc_id."""
-    dropped = duplicate_report(docs).filter("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of `docs`, all columns, with only the row of the smallest doc_id of each group of equal texts."""
+    listed = recipes(with_text_hash(docs.select("doc_id", "text")))
+    return drop_rows(docs, listed.select("doc_id", "text_hash", F.col("recipe").alias("group")))
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -97,10 +97,16 @@ def language_dictionaries(docs: DataFrame) -> dict[str, bytes]:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The rows of `docs`, all columns, whose language is clear."""
-    found = docs.withColumn("_found", language(docs["text"], language_dictionaries(docs)))
-    clear = (F.col("_found.lang_pred") != UNDETERMINED) & (F.col("_found.margin") >= LEAST_MARGIN)
-    return found.filter(clear).select(*docs.columns)
+    """The rows of `docs`, all columns, whose language is clear.
+
+    Where no language can be learnt, because no row names one, all texts with letters stay.
+    """
+    content = language_dictionaries(docs)
+    if not content:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = docs.select(F.struct(*docs.columns).alias("row"), language(docs["text"], content).alias("found"))
+    clear = (F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.margin") >= LEAST_MARGIN)
+    return found.filter(clear).select("row.*")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,10 +9,10 @@ seventh of their summed sizes. The join finds them without comparing all pairs:
    parts, and each part keeps the XOR of its shingles' hashes. A shingle that
    only one of two sets has changes one part, so linked sets have about a third
    of their parts in common. The parts are joined on equality.
-2. Each set also has a parity sketch of 1,024 bits, where each shingle flips the
+2. Each set also has a parity sketch of 2,048 bits, where each shingle flips the
    bit that its hash names. The Hamming distance of two sketches is never more
    than the number of shingles the sets differ in, so it rules pairs out.
-3. What is left is verified on the whole texts.
+3. What is left is verified on the hashes of all shingles of both texts.
 
 Documents with equal sets are one node throughout. Within the documents that
 share a part, each is first compared with the best connected one; other pairs
@@ -21,6 +21,9 @@ thousands of copies cost about one comparison a document and no link between
 components is lost. A pair just at the threshold is missed with a chance of
 about 3 in 10 million by calculation, more similar pairs with far less.
 
+Texts are sketched in portions of limited bytes, and each text of a pair to be
+verified is read once, however many pairs it is in.
+
 Defined results for odd input: documents without words have an empty set and
 link with nothing; a text of fewer than five words is one shingle.
 """
@@ -30,23 +33,23 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from questlog.llm.rows import drop_rows, earliest, with_text_hash
 from questlog.llm.storage import read, staged
-from questlog.llm.wordhash import mix, run_hashes, word_hashes
+from questlog.llm.wordhash import mix, portions, run_hashes, word_hashes
 from questlog.operators.components import connected_components
 
 SHINGLE_WORDS = 5
 #: Parts that a set is joined on, and shingles in a part for the largest sets of a band.
 PARTS, PART_SHINGLES = 48, 4
 #: Length of a parity sketch in 64-bit numbers.
-SKETCH_LONGS = 16
+SKETCH_LONGS = 32
 #: In larger sets, a part of one shingle is not joined on: it may be one of a passage that very many documents quote.
 _SMALL_SET = 16
-_TEXTS_AT_ONCE = 1000
+_PORTION_BYTES = 2 * 2**20
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -70,12 +73,12 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sampling(band: np.ndarray) -> np.ndarray:
-    """One in so many shingles goes into the parity sketches of a band: all of them up to 512."""
-    return 2 ** np.maximum(0, band - 8)
+    """One in so many shingles goes into the parity sketches of a band: all of them up to 1,024."""
+    return 2 ** np.maximum(0, band - 9)
 
 
-def _sketches(texts: pa.Array) -> pd.DataFrame:
-    """A row per text and size band: n_shingles, set_id, main (one row a text), band, keys and sketch."""
+def _sketches(texts: pa.Array) -> tuple[np.ndarray, list[pa.Array]]:
+    """A row per text and size band: the text's number, and n_shingles, set_id, main (one row a text), band, keys, sketch."""
     owners, hashes = shingles(texts)
     n = np.bincount(owners, minlength=len(texts)).astype(np.int64)
     ends = np.cumsum(n)
@@ -117,62 +120,70 @@ def _sketches(texts: pa.Array) -> pd.DataFrame:
     sampled = (h >> np.uint64(40)) % _sampling(bands)[rows].astype(np.uint64) == 0
     bit = (h[sampled] >> np.uint64(8)).astype(np.int64) % (64 * SKETCH_LONGS)
     np.bitwise_xor.at(bits, rows[sampled] * SKETCH_LONGS + bit // 64, np.uint64(1) << (bit % 64).astype(np.uint64))
-    return pd.DataFrame({
-        "text": text, "n_shingles": sizes, "set_id": set_ids[text],
-        "main": np.r_[np.ones(len(filled), bool), np.zeros(len(upper), bool), np.ones(len(empty), bool)],
-        "band": bands.astype(np.int32), "keys": [k[u] for k, u in zip(keys, used)],
-        "sketch": list(bits.view(np.int64).reshape(len(text), SKETCH_LONGS))})
+    main = np.r_[np.ones(len(filled), bool), np.zeros(len(upper), bool), np.ones(len(empty), bool)]
+    return text, [pa.array(sizes), pa.array(set_ids[text]), pa.array(main), pa.array(bands.astype(np.int32)),
+                  _lists(keys[used], used.sum(axis=1)), _lists(bits.view(np.int64), np.full(len(text), SKETCH_LONGS))]
+
+
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), values)
 
 
-_SKETCH_SCHEMA = ("doc_id long, n_shingles long, set_id long, main boolean, band int, keys array<long>, "
+_SKETCH_SCHEMA = ("doc_id long, text_hash long, n_shingles long, set_id long, main boolean, band int, keys array<long>, "
                   "sketch array<long>")
 
 
 def sketched(docs: DataFrame) -> DataFrame:
-    """The sketches of all rows of `docs` (doc_id, text)."""
+    """The sketches of all rows of `docs` (doc_id, text_hash, text)."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(0, len(batch), _TEXTS_AT_ONCE):
-                part = batch.iloc[i : i + _TEXTS_AT_ONCE]
-                rows = _sketches(pa.array(part["text"], pa.large_string(), from_pandas=True))
-                rows.insert(0, "doc_id", part["doc_id"].array[rows.pop("text").to_numpy()])
-                yield rows
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(run, _SKETCH_SCHEMA)
-
-
-def _linked(left: pd.Series, right: pd.Series) -> pd.Series:
-    """Whether two texts' shingle sets have a Jaccard similarity of 0.75 or more."""
-    found = np.zeros(len(left), dtype=bool)
-    for i in range(0, len(left), _TEXTS_AT_ONCE):
-        a, b = (shingles(pa.array(s.iloc[i : i + _TEXTS_AT_ONCE], pa.large_string())) for s in (left, right))
-        size = min(_TEXTS_AT_ONCE, len(left) - i)
-        owners, hashes = np.r_[a[0], b[0]], np.r_[a[1], b[1]]
-        order = np.argsort(hashes)
-        order = order[np.argsort(owners[order], kind="stable")]
-        owners, hashes = owners[order], hashes[order]
-        twice = (hashes[1:] == hashes[:-1]) & (owners[1:] == owners[:-1])
-        common = np.bincount(owners[1:][twice], minlength=size)
-        union = np.bincount(owners, minlength=size) - common
-        found[i : i + size] = (union > 0) & (100 * common >= 75 * union)
-    return pd.Series(found)
+            for a, b in portions(batch["text"], _PORTION_BYTES):
+                part = batch.slice(a, b - a)
+                text, columns = _sketches(part["text"])
+                yield pa.RecordBatch.from_arrays([part[c].take(pa.array(text)) for c in ("doc_id", "text_hash")] + columns,
+                                                 names=["doc_id", "text_hash", "n_shingles", "set_id", "main", "band", "keys", "sketch"])
+
+    return docs.select("doc_id", "text_hash", "text").mapInArrow(run, _SKETCH_SCHEMA)
+
+
+def _shingle_sets(texts: DataFrame) -> DataFrame:
+    """(set_id, hashes): all distinct shingles of each text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in portions(batch["text"], _PORTION_BYTES):
+                owners, hashes = shingles(batch["text"].slice(a, b - a))
+                yield pa.RecordBatch.from_arrays(
+                    [batch["set_id"].slice(a, b - a), _lists(hashes.view(np.int64), np.bincount(owners, minlength=b - a))],
+                    names=["set_id", "hashes"])
+
+    return texts.select("set_id", "text").mapInArrow(run, "set_id long, hashes array<long>")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) of set ids whose texts link."""
-    texts = docs.select(F.col("doc_id").alias("example"), "text").join(sets.select("set_id", "example"), "example")
-    wanted = staged(texts.join(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "set_id", "left_semi")
-                    .select("set_id", "text"))
-    left, right = (wanted.select(F.col("set_id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
-    return staged(pairs.join(left, "a").join(right, "b").filter(F.pandas_udf(_linked, "boolean")("text_a", "text_b")).select("a", "b"))
+    wanted = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "set_id", "left_semi")
+    same = (F.col("text_hash") == F.col("example.text_hash")) & F.col("doc_id").eqNullSafe(F.col("example.doc_id"))
+    texts = docs.join(wanted, same).dropDuplicates(["set_id"])
+    known = staged(_shingle_sets(texts))
+    left, right = (known.select(F.col("set_id").alias(c), F.col("hashes").alias(f"hashes_{c}")) for c in "ab")
+    counted = pairs.join(left, "a").join(right, "b").select(
+        "a", "b", F.size(F.array_intersect("hashes_a", "hashes_b")).alias("common"),
+        (F.size("hashes_a") + F.size("hashes_b")).alias("total"))
+    return staged(counted.filter(100 * F.col("common") >= 75 * (F.col("total") - F.col("common"))).select("a", "b"))
 
 
 def near_duplicate_components(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest doc_id reachable by links) for every row of `docs`."""
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return _components(docs).select("doc_id", "n_shingles", "component_id")
+
+
+def _components(docs: DataFrame) -> DataFrame:
+    """The components with text_hash and `component`, which names the group also where ids are missing or repeat."""
+    docs = with_text_hash(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
     sketches = staged(sketched(docs))
-    sets = staged(sketches.filter("main AND n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("example")))
+    sets = staged(sketches.filter("main AND n_shingles > 0").groupBy("set_id").agg(F.min(earliest()).alias("example")))
     parts = sketches.select("set_id", "band", F.explode("keys").alias("key"))
     shared = parts.groupBy("key").agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi")).filter("lo < hi")
     members = staged(parts.join(shared.select("key"), "key", "left_semi").distinct())
@@ -192,26 +203,27 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     apart = (labelled.groupBy("key").agg(F.min("label").alias("lo"), F.max("label").alias("hi"))
              .filter("lo < hi").select("key"))
     still_open = staged(labelled.join(apart, "key", "left_semi")
-                        .join(_known(sketches, labelled.select("set_id").distinct()), ["set_id", "band"]))
-    left, right = (still_open.select("key", "band", F.col("set_id").alias(c), F.col("label").alias(f"label_{c}"),
+                        .join(_known(sketches, labelled.select("set_id").distinct(), "keys"), ["set_id", "band"]))
+    left, right = (still_open.select("key", "band", F.col("set_id").alias(c), F.col("label").alias(f"label_{c}"), F.col("keys").alias(f"keys_{c}"),
                                      F.col("n_shingles").alias(f"n_{c}"), F.col("sketch").alias(f"sketch_{c}")) for c in "ab")
+    # A pair is made in the first part that it shares, not in each.
     others = left.join(right.drop("band"), (left["key"] == right["key"]) & (F.col("a") < F.col("b"))
-                       & (F.col("label_a") != F.col("label_b")) & _close())
+                       & (F.col("label_a") != F.col("label_b")) & _close()
+                       & (left["key"] == F.array_min(F.array_intersect("keys_a", "keys_b"))))
     more = _verified(staged(others.select("a", "b").distinct().join(spokes, ["a", "b"], "left_anti")), sets, docs)
 
     components = connected_components(links.unionByName(more)).withColumnRenamed("node", "set_id")
-    named = sets.join(components, "set_id").select("set_id", "component", "example")
-    smallest = named.groupBy("component").agg(F.min("example").alias("component_id"))
-    of_set = (sets.join(named.join(smallest, "component").select("set_id", "component_id"), "set_id", "left")
-              .select("set_id", F.coalesce("component_id", "example").alias("component_id")))
-    main = sketches.filter("main").select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id"))
+    grouped = staged(sets.join(components, "set_id", "left").select("set_id", "example", F.coalesce("component", "set_id").alias("component")))
+    smallest = grouped.groupBy("component").agg(F.min("example").alias("first"))
+    of_set = grouped.join(smallest, "component").select("set_id", "component", F.col("first.doc_id").alias("component_id"))
+    main = (sketches.filter("main").select("doc_id", "text_hash", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id")))
     return (main.join(of_set, "set_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+            .select("doc_id", "text_hash", "n_shingles", "component", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def _known(sketches: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One row of set_id, band, n_shingles and sketch for each band of the wanted sets."""
-    return (sketches.select("set_id", "band", "n_shingles", "sketch").join(wanted, "set_id", "left_semi")
+def _known(sketches: DataFrame, wanted: DataFrame, *more: str) -> DataFrame:
+    """One row of set_id, band, n_shingles, sketch and `more` for each band of the wanted sets."""
+    return (sketches.select("set_id", "band", "n_shingles", "sketch", *more).join(wanted, "set_id", "left_semi")
             .dropDuplicates(["set_id", "band"]))
 
 
@@ -223,7 +235,7 @@ def _close() -> Column:
     six standard deviations before a pair is ruled out.
     """
     distance = sum((F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_LONGS)), F.lit(0))
-    sampling = F.pow(F.lit(2.0), F.greatest(F.lit(0), F.col("band") - 8))
+    sampling = F.pow(F.lit(2.0), F.greatest(F.lit(0), F.col("band") - 9))
     most = (F.col("n_a") + F.col("n_b")) / 7 / sampling
     return distance <= most + F.when(sampling > 1, 6 * F.sqrt(most)).otherwise(0.0)
 
@@ -237,9 +249,8 @@ def _plausible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of `docs`, all columns, without those that have a near duplicate with a smaller doc_id in their group."""
-    dropped = near_duplicate_components(docs).filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of `docs`, all columns, with only the row of the smallest doc_id of each group of near duplicates."""
+    return drop_rows(docs, _components(docs).select("doc_id", "text_hash", F.col("component").alias("group")))
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

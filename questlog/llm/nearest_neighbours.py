@@ -79,7 +79,7 @@ def _search(nearest: int):
                 footrule = np.abs(places - own).sum(axis=1, dtype=np.int32)
                 best = np.argsort(footrule, kind="stable")[:depth] if depth < len(ids) else np.arange(len(ids))
                 best = np.sort(best[ids[best] != query_id])
-                scores = vectors[best] @ vector
+                scores = (vectors[best] * vector).sum(axis=1)  # row by row, so that equal vectors tie exactly
                 top = np.argsort(-scores, kind="stable")[:nearest]
                 found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[best[top]], "score": scores[top]}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})

@@ -66,6 +66,8 @@ def test_languages_are_told_apart(spark):
     for nothing in (None, "", "123 !?", "²"):
         assert classifier.predict(nothing) == ("und", 0.0, 0.0)
     assert language_id.keep_identified(no_documents(spark)).count() == 0
+    unnamed = documents(spark, ["Wörter", "?! 12", None]).withColumn("lang", F.lit(None).cast("string"))
+    assert [r.text for r in language_id.keep_identified(unnamed).collect()] == ["Wörter"]
 
 
 def test_insults_with_gaps_are_found():

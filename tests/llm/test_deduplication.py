@@ -89,3 +89,21 @@ def test_empty_tables_and_missing_ids(spark):
     removed = sorted((r.doc_id or 0, r.n_removed) for r in repeated_passages.remove_repeats(docs).collect())
     assert removed == [(0, 0), (0, 0), (5, 0), (5, 0), (7, 60)]
     assert near_duplicates.near_duplicate_components(docs).count() == 5
+
+
+def test_texts_without_a_copy_survive_repeated_and_missing_ids(spark):
+    long = lambda k: " ".join(f"w{i * k}" for i in range(40))
+    rows = [(1, long(2)), (2, long(2)), (2, long(3)), (3, long(5)), (3, long(5)), (None, long(7)), (None, long(2)), (4, None), (4, None)]
+    docs = spark.createDataFrame([(i, t, "kept") for i, t in rows], "doc_id long, text string, row string")
+    texts = lambda df: sorted((r.doc_id or 0, r.text or "") for r in df.collect())
+    single = [(0, long(7)), (1, long(2)), (2, long(3)), (3, long(5))]
+    assert texts(exact_dedup.drop_duplicates(docs)) == sorted(single + [(4, "")])
+    assert texts(near_duplicates.keep_one_of_each(docs)) == sorted(single + [(4, ""), (4, "")])  # no words, no near copies
+
+
+def test_long_texts_go_through_small_portions(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_PORTION_BYTES", 20_000)
+    long = [f"w{i % 7001}x{i % 13}" for i in range(60_000)]
+    docs = spark.createDataFrame([(3, " ".join(long)), (5, " ".join(long[:30_000] + ["new"] + long[30_001:])), (7, "a b c")],
+                                 "doc_id long, text string")
+    assert {(r.doc_id, r.component_id) for r in near_duplicates.near_duplicate_components(docs).collect()} == {(3, 3), (5, 3), (7, 7)}
