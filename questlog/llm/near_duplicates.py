@@ -31,6 +31,7 @@ link with nothing; a text of fewer than five words is one shingle.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -234,10 +235,16 @@ def _close() -> Column:
     the sets differ. In bands that sample, that number may exceed its share by
     six standard deviations before a pair is ruled out.
     """
-    distance = sum((F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_LONGS)), F.lit(0))
     sampling = F.pow(F.lit(2.0), F.greatest(F.lit(0), F.col("band") - 9))
     most = (F.col("n_a") + F.col("n_b")) / 7 / sampling
-    return distance <= most + F.when(sampling > 1, 6 * F.sqrt(most)).otherwise(0.0)
+    limit = most + F.when(sampling > 1, 6 * F.sqrt(most)).otherwise(0.0)
+
+    def distance(longs: int) -> Column:
+        return reduce(Column.__add__, [F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(longs)])
+
+    # Sizes and a quarter of the sketches rule most pairs out before the rest is read.
+    alike = 4 * F.least("n_a", "n_b") >= 3 * F.greatest("n_a", "n_b")
+    return alike & (distance(SKETCH_LONGS // 4) <= limit) & (distance(SKETCH_LONGS) <= limit)
 
 
 def _plausible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
