@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from questlog.functions.labels import empty_list, normalize_label_list
+from questlog.operators.positions import with_positions
 
 NUMERIC_FEATURES = ["playtime_hours", "achievement_progress", "reviews_percent"]
 LIST_FEATURES = ["platforms", "tags"]
@@ -88,19 +89,12 @@ def dedupe_games(filled: DataFrame) -> DataFrame:
 
 
 def label_vocabulary(clean: DataFrame) -> DataFrame:
-    """Distinct labels per list column, sorted by code point, with 0-based positions.
-
-    The vocabulary is the model's feature list, bounded by the label space
-    rather than by the number of games; the position window runs over the
-    distinct labels only.
-    """
+    """Distinct labels per list column, sorted by code point, with 0-based positions."""
     labels = None
     for c in LIST_FEATURES:
         part = clean.select(F.lit(c).alias("column_name"), F.explode(c).alias("label"))
         labels = part if labels is None else labels.unionByName(part)
-    distinct = labels.distinct()
-    pos = F.row_number().over(Window.partitionBy("column_name").orderBy("label")) - 1
-    return distinct.withColumn("position", pos.cast("int"))
+    return with_positions(labels.distinct(), ["column_name"], ["label"]).withColumn("position", F.col("position").cast("int"))
 
 
 def multi_hot_encode(clean: DataFrame) -> DataFrame:

@@ -5,6 +5,9 @@ stored tables. Bodies are parsed with declared schemas on the map side,
 into the few typed columns the job needs, before the per-key choice of the
 counted response: the shuffle behind that choice then moves those columns
 instead of response texts that run to hundreds of kilobytes.
+
+`counted` stops after that choice. Its rows can be stored and merged with those
+of later responses, so that what was parsed once is never parsed again.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from questlog.functions import text as X
 from questlog.functions.numeric import percent_one_decimal
 from questlog.functions.timefmt import duration_minutes, epoch_seconds_instant, iso_utc_instant
 from questlog.sources import schemas as S
-from questlog.sources.landed import SOURCES, has_text, is_2xx, latest, usable_json
+from questlog.sources.landed import SOURCES, has_text, is_2xx, is_json, latest, usable_json
 
 
 def _first_by(df: DataFrame, keys: list[str], order: list[Column], nullable_key: str) -> DataFrame:
@@ -26,14 +29,21 @@ def _first_by(df: DataFrame, keys: list[str], order: list[Column], nullable_key:
             .filter(F.col(nullable_key).isNull() | (F.col("_n") == 1)).drop("_n"))
 
 
-def owned_games(raw_owned: DataFrame) -> DataFrame:
-    """One row per game of each account's latest usable owned-games response."""
+def _counted_owned(raw_owned: DataFrame) -> DataFrame:
     source = SOURCES["raw_owned"]
     parsed = raw_owned.select(
         "account_id", "fetched_at", usable_json(source).alias("_usable"),
         F.from_json("body", S.OWNED_BODY)["response"]["games"].alias("games"))
-    games = latest(parsed, source.keys, F.col("_usable")).select("account_id", F.explode("games").alias("g"))
-    return games.select(
+    return latest(parsed, source.keys, F.col("_usable")).drop("_usable")
+
+
+def owned_games(raw_owned: DataFrame) -> DataFrame:
+    """One row per game of each account's latest usable owned-games response."""
+    return owned_rows(_counted_owned(raw_owned))
+
+
+def owned_rows(counted_owned: DataFrame) -> DataFrame:
+    return counted_owned.select("account_id", F.explode("games").alias("g")).select(
         "account_id",
         F.col("g.appid").alias("steam_appid"),
         F.col("g.name").alias("title"),
@@ -43,6 +53,16 @@ def owned_games(raw_owned: DataFrame) -> DataFrame:
     )
 
 
+def _counted_wishlist(raw_wishlist: DataFrame) -> DataFrame:
+    source = SOURCES["raw_wishlist"]
+    empty = F.coalesce(
+        (F.json_array_length("body") == 0) | (F.size(F.json_object_keys("body")) == 0), F.lit(False))
+    parsed = raw_wishlist.select(
+        "account_id", "page", "fetched_at", usable_json(source).alias("_usable"), empty.alias("is_empty"),
+        F.from_json("body", S.WISHLIST_BODY).alias("entries"))
+    return latest(parsed.repartition("account_id"), source.keys, F.col("_usable")).drop("_usable")
+
+
 def wishlist_pages(raw_wishlist: DataFrame) -> DataFrame:
     """Wished games from each account's pages below its first empty page.
 
@@ -50,14 +70,11 @@ def wishlist_pages(raw_wishlist: DataFrame) -> DataFrame:
     account's rows together, so the parsed pages are hash-partitioned by
     account once and both windows reuse that partitioning.
     """
-    source = SOURCES["raw_wishlist"]
-    empty = F.coalesce(
-        (F.json_array_length("body") == 0) | (F.size(F.json_object_keys("body")) == 0), F.lit(False))
-    parsed = raw_wishlist.select(
-        "account_id", "page", "fetched_at", usable_json(source).alias("_usable"), empty.alias("_empty"),
-        F.from_json("body", S.WISHLIST_BODY).alias("entries"))
-    pages = latest(parsed.repartition("account_id"), source.keys, F.col("_usable"))
-    first_empty = F.min(F.when(F.col("_empty"), F.col("page"))).over(Window.partitionBy("account_id"))
+    return wished_rows(_counted_wishlist(raw_wishlist))
+
+
+def wished_rows(pages: DataFrame) -> DataFrame:
+    first_empty = F.min(F.when(F.col("is_empty"), F.col("page"))).over(Window.partitionBy("account_id"))
     kept = (pages.withColumn("_first_empty", first_empty)
             .filter(F.col("_first_empty").isNull() | (F.col("page") < F.col("_first_empty"))))
     entries = kept.select("account_id", "page", F.explode("entries").alias("app", "entry"))
@@ -74,12 +91,16 @@ def counted_played_pages(raw_played: DataFrame) -> DataFrame:
     source = SOURCES["raw_played"]
     parsed = raw_played.select("account_id", "page", "fetched_at", usable_json(source).alias("_usable"),
                                F.from_json("body", S.PLAYED_BODY).alias("b"))
-    return latest(parsed, source.keys, F.col("_usable")).select("account_id", "page", "b")
+    return latest(parsed, source.keys, F.col("_usable")).drop("_usable")
 
 
 def played_titles(raw_played: DataFrame) -> DataFrame:
     """One row per account and played title over all counted pages; a title on two pages keeps the lower page's."""
-    elements = counted_played_pages(raw_played).select(
+    return played_rows(counted_played_pages(raw_played))
+
+
+def played_rows(pages: DataFrame) -> DataFrame:
+    elements = pages.select(
         "account_id", "page", F.posexplode("b.titles").alias("pos", "t"))
     rows = elements.select(
         "account_id", "page", "pos",
@@ -97,8 +118,11 @@ def played_titles(raw_played: DataFrame) -> DataFrame:
 
 def concept_title_ids(raw_played: DataFrame) -> DataFrame:
     """(account_id, concept_ids): title ids listed together in one concept of a counted page."""
-    return (counted_played_pages(raw_played)
-            .select("account_id", F.explode("b.titles").alias("t"))
+    return concept_rows(counted_played_pages(raw_played))
+
+
+def concept_rows(pages: DataFrame) -> DataFrame:
+    return (pages.select("account_id", F.explode("b.titles").alias("t"))
             .select("account_id", F.col("t.concept.titleIds").alias("concept_ids"))
             .filter(F.size("concept_ids") > 0))
 
@@ -112,13 +136,17 @@ def catalog_records(raw_catalog: DataFrame) -> DataFrame:
     source = SOURCES["raw_catalog"]
     parsed = raw_catalog.select("igdb_id", "fetched_at", usable_json(source).alias("_usable"),
                                 F.from_json("body", S.CATALOG_BODY).alias("b"))
-    return latest(parsed, source.keys, F.col("_usable")).select("igdb_id", "b")
+    return latest(parsed, source.keys, F.col("_usable")).drop("_usable")
 
 
 def catalog_games(raw_catalog: DataFrame) -> DataFrame:
     """The thirteen stored catalog columns from each game's latest usable record."""
+    return catalog_rows(catalog_records(raw_catalog))
+
+
+def catalog_rows(records: DataFrame) -> DataFrame:
     b = F.col("b")
-    return catalog_records(raw_catalog).select(
+    return records.select(
         b["id"].alias("igdb_id"),
         b["name"].alias("name"),
         epoch_seconds_instant(b["first_release_date"]).alias("first_release_date"),
@@ -137,8 +165,12 @@ def catalog_games(raw_catalog: DataFrame) -> DataFrame:
 
 def catalog_facts(raw_catalog: DataFrame) -> DataFrame:
     """Facts used to choose between linked games: category, rating count, release date."""
+    return fact_rows(catalog_records(raw_catalog))
+
+
+def fact_rows(records: DataFrame) -> DataFrame:
     b = F.col("b")
-    return catalog_records(raw_catalog).select(
+    return records.select(
         "igdb_id",
         b["category"].alias("category"),
         b["total_rating_count"].alias("total_rating_count"),
@@ -146,27 +178,37 @@ def catalog_facts(raw_catalog: DataFrame) -> DataFrame:
     )
 
 
-def achievement_progress(raw_achievements: DataFrame) -> DataFrame:
-    """Completed, total and percent of achievements from each key's latest 2xx or 400 response."""
+def _counted_achievements(raw_achievements: DataFrame) -> DataFrame:
     source = SOURCES["raw_achievements"]
-    parsed = raw_achievements.select(
-        "account_id", "steam_appid", "fetched_at", "status",
-        F.from_json("body", S.ACHIEVEMENTS_BODY)["playerstats"].alias("stats"))
-    counted = latest(parsed, source.keys, is_2xx() | (F.col("status") == source.no_data_status))
+    parsed = raw_achievements.select("account_id", "steam_appid", "fetched_at", "status", is_json("body").alias("_is_json"),
+                                     F.from_json("body", S.ACHIEVEMENTS_BODY)["playerstats"].alias("stats"))
     achievements = F.col("stats.achievements")
-    has_list = is_2xx() & F.coalesce(F.col("stats.success"), F.lit(False)) & achievements.isNotNull()
+    has_list = is_2xx() & F.col("_is_json") & F.coalesce(F.col("stats.success"), F.lit(False)) & achievements.isNotNull()
     completed = F.aggregate(achievements, F.lit(0), lambda acc, a: acc + F.coalesce(a["achieved"], F.lit(0)))
-    counts = counted.select(
-        "account_id", "steam_appid",
+    counts = parsed.select(
+        "account_id", "steam_appid", "fetched_at", "status",
         F.when(has_list, completed).cast("int").alias("completed_achievements"),
-        F.when(has_list, F.size(achievements)).cast("int").alias("total_achievements"),
-    )
-    return counts.withColumn("achievement_progress", percent_one_decimal(
-        F.col("completed_achievements"), F.col("total_achievements")))
+        F.when(has_list, F.size(achievements)).cast("int").alias("total_achievements"))
+    return latest(counts, source.keys, is_2xx() | (F.col("status") == source.no_data_status)).drop("status")
+
+
+def achievement_progress(raw_achievements: DataFrame) -> DataFrame:
+    """Completed, total and percent of achievements from each key's latest 2xx or 400 response."""
+    return progress_rows(_counted_achievements(raw_achievements))
+
+
+def progress_rows(counted_achievements: DataFrame) -> DataFrame:
+    return counted_achievements.select(
+        "account_id", "steam_appid", "completed_achievements", "total_achievements",
+        percent_one_decimal(F.col("completed_achievements"), F.col("total_achievements")).alias("achievement_progress"))
 
 
 def trophy_totals(raw_trophies: DataFrame) -> DataFrame:
     """First trophy set of each key's latest usable response: id, progress, earned and defined sums."""
+    return _counted_trophies(raw_trophies).drop("fetched_at")
+
+
+def _counted_trophies(raw_trophies: DataFrame) -> DataFrame:
     source = SOURCES["raw_trophies"]
     first_set = F.get(F.get(F.from_json("body", S.TROPHIES_BODY)["titles"], 0)["trophyTitles"], 0)
 
@@ -180,7 +222,7 @@ def trophy_totals(raw_trophies: DataFrame) -> DataFrame:
                       tier_sum(F.col("_set.earnedTrophies")).cast("int").alias("completed_trophies"),
                       tier_sum(F.col("_set.definedTrophies")).cast("int").alias("total_trophies")))
     return latest(parsed, source.keys, F.col("_usable")).select(
-        "account_id", "ps_np_title_id", "ps_np_comm_id", "trophy_weighted_progress",
+        "account_id", "ps_np_title_id", "fetched_at", "ps_np_comm_id", "trophy_weighted_progress",
         "completed_trophies", "total_trophies")
 
 
@@ -191,6 +233,10 @@ def store_page_facts(raw_store_pages: DataFrame) -> DataFrame:
     each app's latest page then shuffles those fields, not the HTML. Every
     page is parsed once, however many accounts hold the app.
     """
+    return _counted_store_pages(raw_store_pages).drop("fetched_at")
+
+
+def _counted_store_pages(raw_store_pages: DataFrame) -> DataFrame:
     numbers = X.review_numbers(F.col("html"))
     n_spans = F.size(F.col("_numbers"))
     recent = F.get(F.col("_numbers"), 0)
@@ -210,7 +256,23 @@ def store_page_facts(raw_store_pages: DataFrame) -> DataFrame:
         X.description(F.col("html")).alias("short_description"),
         X.tags(F.col("html")).alias("tags"),
     )
-    return latest(parsed, SOURCES["raw_store_pages"].keys).drop("fetched_at")
+    return latest(parsed, SOURCES["raw_store_pages"].keys)
+
+
+_COUNTED = {
+    "raw_owned": _counted_owned,
+    "raw_wishlist": _counted_wishlist,
+    "raw_achievements": _counted_achievements,
+    "raw_store_pages": _counted_store_pages,
+    "raw_played": counted_played_pages,
+    "raw_trophies": _counted_trophies,
+    "raw_catalog": catalog_records,
+}
+
+
+def counted(raw: DataFrame, source_name: str) -> DataFrame:
+    """Each key's counted response, parsed: the key, fetched_at and the columns that the tables need."""
+    return _COUNTED[source_name](raw)
 
 
 def console_game_titles(played: DataFrame) -> DataFrame:

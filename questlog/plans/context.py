@@ -43,6 +43,10 @@ class Landing:
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
 
+    def counted(self, name: str) -> DataFrame:
+        """The counted responses of a source, parsed."""
+        return ingest.counted(self.raw(name), name)
+
     # -- responses ---------------------------------------------------------
     @cached_property
     def envelopes(self) -> DataFrame:
@@ -51,15 +55,15 @@ class Landing:
     # -- ingest ------------------------------------------------------------
     @cached_property
     def owned_games(self) -> DataFrame:
-        return self._shared(ingest.owned_games(self.raw("raw_owned")))
+        return self._shared(ingest.owned_rows(self.counted("raw_owned")))
 
     @cached_property
     def wishlist_pages(self) -> DataFrame:
-        return self._shared(ingest.wishlist_pages(self.raw("raw_wishlist")))
+        return self._shared(ingest.wished_rows(self.counted("raw_wishlist")))
 
     @cached_property
     def played_titles(self) -> DataFrame:
-        return self._shared(ingest.played_titles(self.raw("raw_played")))
+        return self._shared(ingest.played_rows(self.counted("raw_played")))
 
     @cached_property
     def console_titles(self) -> DataFrame:
@@ -67,27 +71,27 @@ class Landing:
 
     @cached_property
     def concepts(self) -> DataFrame:
-        return ingest.concept_title_ids(self.raw("raw_played"))
+        return ingest.concept_rows(self.counted("raw_played"))
 
     @cached_property
     def catalog_games(self) -> DataFrame:
-        return self._shared(ingest.catalog_games(self.raw("raw_catalog")))
+        return self._shared(ingest.catalog_rows(self.counted("raw_catalog")))
 
     @cached_property
     def catalog_facts(self) -> DataFrame:
-        return ingest.catalog_facts(self.raw("raw_catalog"))
+        return ingest.fact_rows(self.counted("raw_catalog"))
 
     @cached_property
     def achievement_progress(self) -> DataFrame:
-        return ingest.achievement_progress(self.raw("raw_achievements"))
+        return ingest.progress_rows(self.counted("raw_achievements"))
 
     @cached_property
     def trophy_totals(self) -> DataFrame:
-        return ingest.trophy_totals(self.raw("raw_trophies"))
+        return self.counted("raw_trophies").drop("fetched_at")
 
     @cached_property
     def store_pages(self) -> DataFrame:
-        return self._shared(ingest.store_page_facts(self.raw("raw_store_pages")))
+        return self._shared(self.counted("raw_store_pages").drop("fetched_at"))
 
     @cached_property
     def latest_ratings(self) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questlog.functions.timefmt import hour_start
-from questlog.operators import ingest, responses
+from questlog.operators import activity, ingest, responses
 from questlog.plans.context import Landing
 from questlog.sources.landed import SOURCES
 from questlog.sources.warehouse import Warehouse, default_warehouse_root
@@ -125,3 +125,8 @@ def hourly_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     env = Landing(spark, tables_dir).envelopes
     return (env.groupBy("source", hour_start(F.col("fetched_at")).alias("window_start"), "outcome")
             .agg(F.count("*").alias("n_rows")))
+
+
+def play_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each account played between fetches of its library."""
+    return activity.play_activity(Landing(spark, tables_dir).raw("raw_owned"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from questlog.operators import reports
+from questlog.operators import reports, similar
 from questlog.plans.context import Landing
 
 
@@ -52,3 +52,8 @@ def completed_games(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tag_playtime_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each account's play hours spread over clean tags."""
     return reports.tag_playtime_share(Landing(spark, tables_dir).games_data)
+
+
+def similar_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 25 catalog games most like each one by genres, themes and keywords."""
+    return similar.similar_games(Landing(spark, tables_dir).catalog_games)

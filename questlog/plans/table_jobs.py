@@ -18,7 +18,7 @@ from questlog.functions.labels import list_from_text, list_to_json
 from questlog.operators import constraints, enrich, resolve, responses
 from questlog.plans.context import Landing
 from questlog.sources.landed import SOURCES
-from questlog.sources.warehouse import Warehouse, default_warehouse_root
+from questlog.sources.warehouse import Warehouse, stored_tables_root
 
 log = logging.getLogger(__name__)
 
@@ -26,8 +26,8 @@ TABLES = ["steam_library", "steam_wishlist", "ps_played_titles", "id_mapping", "
 LIST_COLUMNS = ["platforms", "genres", "themes", "keywords"]
 
 
-def _store(spark: SparkSession, warehouse_root: str | None) -> Warehouse:
-    return Warehouse(spark, warehouse_root or default_warehouse_root(spark))
+def _store(spark: SparkSession, tables_dir: str, warehouse_root: str | None) -> Warehouse:
+    return Warehouse(spark, stored_tables_root(spark, tables_dir, warehouse_root))
 
 
 def candidates(land: Landing) -> dict[str, DataFrame]:
@@ -64,7 +64,7 @@ def quarantine_tables(land: Landing, sources: list[str]) -> dict[str, DataFrame]
 def _build(spark: SparkSession, tables_dir: str, table: str, warehouse_root: str | None,
            checked: list[str]) -> DataFrame:
     land = Landing(spark, tables_dir)
-    store = _store(spark, warehouse_root)
+    store = _store(spark, tables_dir, warehouse_root)
     all_candidates = candidates(land)
     if checked:
         constraints.assert_no_violations(constraints.check_constraints({t: all_candidates[t] for t in checked}))
@@ -104,17 +104,19 @@ def refresh_warehouse(spark: SparkSession, tables_dir: str, warehouse_root: str
     Unresolved games are logged and stored beside the tables.
     """
     land = Landing(spark, tables_dir, reuse_ingest=True)
+    tables = {**checked_tables(land), **quarantine_tables(land, list(SOURCES))}
+    _, counts = _store(spark, tables_dir, warehouse_root).commit(tables, count=tuple(TABLES))
+    return spark.createDataFrame([(name, counts[name]) for name in TABLES], "table_name string, n_rows bigint")
+
+
+def checked_tables(land: Landing) -> dict[str, DataFrame]:
+    """The five tables, the games of console titles and the unresolved games, once the constraints hold."""
     constraints.assert_no_violations(constraints.check_constraints(candidates(land)))
     unresolved = resolve.unresolved_games(land.attached)
     n_unresolved = unresolved.count()
     if n_unresolved:
         log.warning("%d store apps or console titles matched no catalog game", n_unresolved)
-    store = _store(spark, warehouse_root)
-    tables = {name: getattr(land, name) for name in TABLES}
-    tables.update(quarantine_tables(land, list(SOURCES)))
-    tables["unresolved_games"] = unresolved
-    version, counts = store.commit(tables, count=tuple(TABLES))
-    return spark.createDataFrame([(name, counts[name]) for name in TABLES], "table_name string, n_rows bigint")
+    return {**{name: getattr(land, name) for name in TABLES}, "title_games": land.title_resolved, "unresolved_games": unresolved}
 
 
 def conform_wishlist(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ and unchanged; several tables committed together always appear together.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -53,6 +54,12 @@ def default_warehouse_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/questlog"
 
 
+def stored_tables_root(spark: SparkSession, tables_dir: str, root: str | None = None) -> str:
+    """Where the tables built from one folder of landed tables are stored: each folder has stored tables of its own."""
+    landed = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return root or f"{default_warehouse_root(spark)}/{landed}"
+
+
 def read_manifests(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """All manifests under ``folder``; none only if nothing was ever written there.
 
@@ -85,20 +92,27 @@ class Warehouse:
         recorded without a count.
         """
         version = new_version()
+        counts = self.write(version, tables, count)
+        self.publish(version, counts)
+        return version, {name: counts[name] for name in tables}
+
+    def write(self, version: str, tables: dict[str, DataFrame], count: tuple[str, ...] = ()) -> dict[str, int | None]:
+        """Write tables under a version that no reader sees until it is published."""
 
         def write(item: tuple[str, DataFrame]) -> tuple[str, int | None]:
             name, df = item
             df.write.mode("errorifexists").parquet(self._table_path(version, name))
             return name, (self.spark.read.parquet(self._table_path(version, name)).count() if name in count else None)
 
-        # Independent tables are written by concurrent Spark jobs; the manifest
-        # below is written only once every one of them is complete.
+        # Independent tables are written by concurrent Spark jobs.
         with ThreadPoolExecutor(max_workers=min(len(tables), MAX_PARALLEL_WRITES) or 1) as pool:
-            counts = dict(pool.map(write, tables.items()))
+            return dict(pool.map(write, tables.items()))
+
+    def publish(self, version: str, counts: dict[str, int | None]) -> None:
+        """Make the written tables of a version current, all at once."""
         manifest = self.spark.createDataFrame(
             [(version, name, n) for name, n in counts.items()], MANIFEST_SCHEMA)
         manifest.coalesce(1).write.mode("errorifexists").json(f"{self.root}/manifests/{version}")
-        return version, counts
 
     def manifests(self) -> DataFrame:
         return read_manifests(self.spark, f"{self.root}/manifests", MANIFEST_SCHEMA)
@@ -108,6 +122,12 @@ class Warehouse:
                .agg(F.max("version").alias("v")).first())
         return row["v"] if row else None
 
+    def newest_version(self, names: list[str]) -> str | None:
+        """The newest version that holds all of these tables, so that they fit together."""
+        found = (self.manifests().filter(F.col("table_name").isin(names)).groupBy("version")
+                 .agg(F.count_distinct("table_name").alias("n")).filter(F.col("n") == len(names)))
+        return found.agg(F.max("version")).first()[0]
+
     def read(self, name: str, version: str | None = None) -> DataFrame:
         """The table as of ``version``, or its newest committed version."""
         version = version or self.current_version(name)

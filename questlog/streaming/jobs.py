@@ -36,6 +36,7 @@ class StreamSettings:
     max_files_per_batch: int | None = None
 
 
+MAX_FILE_AGE = "36500d"
 STATE_FORMAT = "v1"  # bump when the layout of a job's state tables changes
 
 
@@ -46,9 +47,14 @@ def default_settings(spark: SparkSession, job: str, tables_dir: str) -> StreamSe
 
 
 def landed_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A landed table as a file stream; ``<name>.parquet`` may be one file or a folder of files."""
+    """A landed table as a file stream; ``<name>.parquet`` may be one file or a folder of files.
+
+    Files count however old they are. By default Spark skips files dated over a
+    week before the newest one it has seen, which loses what lands late. The
+    price is that the stream's log keeps every file name it has processed.
+    """
     schema = S.RAW_SCHEMAS[name]
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(f"{tables_dir.rstrip('/')}/{name}[.]parquet")

@@ -23,7 +23,7 @@ from tests.compare import diff, spark_rows
 N_PARTS = 4
 
 
-def land_parts(source_dir: str, target_dir: str, parts: range) -> None:
+def land_parts(source_dir: str, target_dir: str, parts: range, days_old: int = 0) -> None:
     """Copy the given landing-order slices of every raw table into ``target_dir``/<name>.parquet/."""
     con = duckdb.connect()
     for name in SOURCES:
@@ -36,6 +36,8 @@ def land_parts(source_dir: str, target_dir: str, parts: range) -> None:
                 SELECT *, row_number() OVER () AS rn FROM read_parquet('{source_dir}/{name}.parquet'))
                 WHERE rn > {i * size} AND rn <= {(i + 1) * size})
                 TO '{folder}/part-{i}.parquet' (FORMAT parquet)""")
+            written = time.time() - days_old * 86_400
+            os.utime(f"{folder}/part-{i}.parquet", (written, written))
         time.sleep(0.05)
     for name in ("websites", "ratings"):
         con.execute(f"COPY (SELECT * FROM read_parquet('{source_dir}/{name}.parquet')) "
@@ -63,7 +65,7 @@ def test_stream_equals_batch_after_stop_and_resume(spark, sf001, tmp_path, name)
     job = getattr(jobs, name)
     land_parts(sf001, landing, range(0, 2))
     job(spark, landing, settings)
-    land_parts(sf001, landing, range(2, N_PARTS))
+    land_parts(sf001, landing, range(2, N_PARTS), days_old=40)  # files dated long before those already seen
     _, actual = spark_rows(job(spark, landing, settings))
     _, expected = spark_rows(batch_result(spark, name, sf001))
     assert diff(expected, actual) == ""
