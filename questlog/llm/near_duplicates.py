@@ -51,6 +51,8 @@ SKETCH_LONGS = 32
 #: In larger sets, a part of one shingle is not joined on: it may be one of a passage that very many documents quote.
 _SMALL_SET = 16
 _PORTION_BYTES = 2 * 2**20
+#: Sets in a block of a part's members and in a group of blocks, about, and pairs compared at once.
+_BLOCK_SETS, _GROUP_SETS, _COMPARED_AT_ONCE = 4000, 20_000, 500_000
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -204,14 +206,9 @@ def _components(docs: DataFrame) -> DataFrame:
     apart = (labelled.groupBy("key").agg(F.min("label").alias("lo"), F.max("label").alias("hi"))
              .filter("lo < hi").select("key"))
     still_open = staged(labelled.join(apart, "key", "left_semi")
-                        .join(_known(sketches, labelled.select("set_id").distinct(), "keys"), ["set_id", "band"]))
-    left, right = (still_open.select("key", "band", F.col("set_id").alias(c), F.col("label").alias(f"label_{c}"), F.col("keys").alias(f"keys_{c}"),
-                                     F.col("n_shingles").alias(f"n_{c}"), F.col("sketch").alias(f"sketch_{c}")) for c in "ab")
-    # A pair is made in the first part that it shares, not in each.
-    others = left.join(right.drop("band"), (left["key"] == right["key"]) & (F.col("a") < F.col("b"))
-                       & (F.col("label_a") != F.col("label_b")) & _close()
-                       & (left["key"] == F.array_min(F.array_intersect("keys_a", "keys_b"))))
-    more = _verified(staged(others.select("a", "b").distinct().join(spokes, ["a", "b"], "left_anti")), sets, docs)
+                        .join(_known(sketches, labelled.select("set_id").distinct()), ["set_id", "band"]))
+    others = _pairs_apart(still_open)
+    more = _verified(staged(others.join(spokes, ["a", "b"], "left_anti")), sets, docs)
 
     components = connected_components(links.unionByName(more)).withColumnRenamed("node", "set_id")
     grouped = staged(sets.join(components, "set_id", "left").select("set_id", "example", F.coalesce("component", "set_id").alias("component")))
@@ -222,6 +219,53 @@ def _components(docs: DataFrame) -> DataFrame:
             .select("doc_id", "text_hash", "n_shingles", "component", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
+def _pairs_apart(members: DataFrame) -> DataFrame:
+    """The pairs (a, b) that share a part, are in different components and have sketches close enough for a link.
+
+    `members` has key, set_id, band, label, n_shingles and sketch. The members of a
+    part that very many sets share are dealt into blocks; each pair of blocks is compared
+    on its own, as bits in memory, so only pairs that may link become rows.
+    """
+    sizes = members.groupBy("key").agg((F.count(F.lit(1)) / _BLOCK_SETS).cast("int").alias("last"))
+    dealt = (members.join(sizes, "key").withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("last") + 1).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("last"))))
+             .select("key", "set_id", "band", "label", "n_shingles", "sketch", "block",
+                     F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")))
+    groups = 1 + members.count() // _GROUP_SETS
+    return (dealt.groupBy(F.pmod(F.xxhash64("key", "first", "second"), F.lit(groups)).alias("group"))
+            .applyInArrow(_compare_blocks, "a long, b long").distinct())
+
+
+def _compare_blocks(rows: pa.Table) -> pa.Table:
+    key, first, second, block, ids, labels, n, band = (
+        rows[c].to_numpy() for c in ("key", "first", "second", "block", "set_id", "label", "n_shingles", "band"))
+    sketches = rows["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(ids), SKETCH_LONGS)
+    order = np.lexsort((second, first, key))
+    changes = np.any([np.diff(c[order]) != 0 for c in (key, first, second)], axis=0)
+    found = [np.zeros((0, 2), dtype=np.int64)]
+    for members in np.split(order, np.flatnonzero(changes) + 1):
+        left = members[block[members] == first[members]]
+        right = members[block[members] == second[members]]
+        sampling = float(_sampling(band[members[0]]))
+        step = max(1, _COMPARED_AT_ONCE // max(1, len(right)))
+        for at in range(0, len(left), step):
+            part = left[at : at + step]
+            open_pairs = (labels[part][:, None] != labels[right]) & (4 * np.minimum.outer(n[part], n[right]) >= 3 * np.maximum.outer(n[part], n[right]))
+            i, j = np.nonzero(open_pairs)
+            a, b = part[i], right[j]
+            most = (n[a] + n[b]) / 7 / sampling
+            limit = most + (6 * np.sqrt(most) if sampling > 1 else 0)
+            distance = np.zeros(len(a), dtype=np.int64)
+            for column in range(SKETCH_LONGS):  # pairs leave as soon as they differ too much
+                distance += np.bitwise_count(sketches[a, column] ^ sketches[b, column])
+                if column % 8 == 7:
+                    near = distance <= limit
+                    a, b, limit, distance = a[near], b[near], limit[near], distance[near]
+            found.append(np.sort(np.stack([ids[a], ids[b]], axis=1), axis=1))
+    pairs = np.unique(np.concatenate(found), axis=0)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+
 def _known(sketches: DataFrame, wanted: DataFrame, *more: str) -> DataFrame:
     """One row of set_id, band, n_shingles, sketch and `more` for each band of the wanted sets."""
     return (sketches.select("set_id", "band", "n_shingles", "sketch", *more).join(wanted, "set_id", "left_semi")
