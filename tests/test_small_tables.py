@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 
-from questlog.operators import constraints, features, reports
+from questlog.operators import constraints, features, ingest, model, reports, resolve
+from questlog.sources.schemas import RAW_SCHEMAS
+from tests.tables import at
 
 
 def rows(df):
@@ -68,3 +70,46 @@ def test_constraint_violations(spark):
     assert rows(constraints.check_constraints({"steam_library": games})) == [
         ("steam_library", "not_null:steam_appid", "1", 2), ("steam_library", "not_null:title", "1/5", 1),
         ("steam_library", "unique:account_id,steam_appid", "1/5", 2)]
+
+
+def test_defaults_features_and_split_counts(spark):
+    games = spark.createDataFrame(
+        [(1, 7, None, 50.0, None, None, ["PC"], None, 8.0), (1, 8, 2.0, None, 90.0, "text", None, ["RPG", "rpg"], None)],
+        "account_id long, igdb_id long, playtime_hours double, achievement_progress double, reviews_percent double, "
+        "description string, platforms array<string>, tags array<string>, personal_rating double")
+    filled = features.fill_defaults(games)
+    assert rows(filled) == [(1, 7, 0.0, 50.0, 0.0, "", ["PC"], [], 8.0), (1, 8, 2.0, 0.0, 90.0, "text", [], ["RPG", "rpg"], None)]
+    clean = features.normalize_labels(filled)
+    assert rows(features.select_features(filled, features.multi_hot_encode(clean))) == sorted([
+        (1, 7, "playtime_hours", 0.0), (1, 7, "achievement_progress", 50.0), (1, 7, "reviews_percent", 0.0), (1, 7, "platforms_pc", 1.0),
+        (1, 8, "playtime_hours", 2.0), (1, 8, "achievement_progress", 0.0), (1, 8, "reviews_percent", 90.0), (1, 8, "tags_rpg", 1.0)], key=str)
+    splits = spark.createDataFrame([(1, 7, "train")], "account_id long, igdb_id long, split string")
+    counted = features.split_counts(splits, features.split_labeled(games), features.label_vocabulary(clean))
+    assert rows(counted) == [("train", 1, 5), ("unrated", 1, 5), ("validation", 0, 5)]
+
+
+def test_catalog_ids_reach_every_game_and_the_rest_is_listed(spark):
+    store = spark.createDataFrame([(1, 10, "Ten", "library"), (1, 10, "A ten", "wishlist"), (2, 11, "Eleven", "library"), (3, 11, None, "wishlist")],
+                                  "account_id long, steam_appid long, title string, origin string")
+    apps = spark.createDataFrame([(10, 7), (11, 0)], "steam_appid long, igdb_id long")
+    console = spark.createDataFrame([(1, "P1", "T"), (2, "P2", "U")], "account_id long, ps_np_title_id string, title string")
+    titles = spark.createDataFrame([("T", 7), ("U", None)], "title string, igdb_id long")
+    attached = resolve.attach_catalog_ids(store, apps, console, titles)
+    assert rows(attached) == sorted([("steam", 1, "10", "A ten", 7), ("steam", 2, "11", "Eleven", None), ("steam", 3, "11", None, None),
+                                     ("playstation", 1, "P1", "T", 7), ("playstation", 2, "P2", "U", None)], key=str)
+    assert rows(resolve.unresolved_games(attached)) == [("playstation", "P2", "U", 1), ("steam", "11", "Eleven", 2)]
+    catalog = spark.createDataFrame([(7, "Seven"), (8, "Eight")], "igdb_id long, name string")
+    mapping = resolve.build_id_mapping(apps, console, titles)
+    assert rows(resolve.referenced_catalog(catalog, resolve.distinct_catalog_ids(mapping))) == [(7, "Seven")]
+
+
+def test_recommendations_fall_in_order_and_carry_titles(spark):
+    scored = spark.createDataFrame([(1, 7, 5.0), (1, 8, 9.0), (1, 9, 5.0), (2, 7, 1.0)], "account_id long, igdb_id long, pred double")
+    titles = spark.createDataFrame([(1, 7, "Seven"), (1, 8, "Eight"), (2, 7, None)], "account_id long, igdb_id long, title string")
+    assert rows(model.top_recommendations(scored, titles, 2)) == [(1, 1, 8, "Eight", 9.0), (1, 2, 7, "Seven", 5.0), (2, 1, 7, None, 1.0)]
+
+
+def test_an_achievement_body_followed_by_other_text_counts_nothing(spark):
+    body = '{"playerstats":{"success":true,"achievements":[{"apiname":"a","achieved":1},{"apiname":"b","achieved":0}]}}'
+    landed = spark.createDataFrame([(1, 10, 200, at(1), body), (1, 11, 200, at(1), body + "<html>")], RAW_SCHEMAS["raw_achievements"])
+    assert rows(ingest.achievement_progress(landed)) == [(1, 10, 1, 2, 50.0), (1, 11, None, None, None)]
