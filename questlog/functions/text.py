@@ -3,8 +3,8 @@
 Store pages are read with regular expressions over the HTML rather than a
 parser, which keeps the work inside the JVM: the three selectors test an
 element's whole ``class`` value and take its first direct text. Comments,
-scripts and styles are removed first. Only a child element that holds another
-of its own name before that text is beyond the patterns.
+scripts and styles are removed first. Only where an element begins with child
+elements are its tags walked one by one, to find the text behind them.
 """
 
 from __future__ import annotations
@@ -30,21 +30,21 @@ _UNSEEN_OR_TAG = (r"(?is)<!--.*?(?:-->|\z)|<(script|style)(?=[\s/>])" + _ATTRIBU
                   r"|(</?[a-z]" + _ATTRIBUTES + ">)")
 
 
-def _element(tag: str, css_class: str) -> str:
-    """Pattern for an element whose class attribute is exactly ``css_class``; group 2 = its first direct text.
+# Elements that have no content and no end tag.
+_EMPTY_ELEMENTS = ("area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr")
 
-    Child elements before that text are passed over.
-    """
+
+def _opening(tag: str, css_class: str) -> str:
+    """Pattern for the start tag of an element whose class attribute is exactly ``css_class``."""
     value = f"(?:\"{css_class}\"|'{css_class}')"
     other = r"""(?:(?!class[\s=])[^\s=>/]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"']++))?+[\s/]*+)*+"""
-    inside = rf"[^<]*+(?:<(?!/?(?i:{tag})[\s>]|/\1\s*>)[^<]*+)*+"
-    child = rf"<(?:(?i:br|img|wbr|hr|input)(?=[\s/>]){_ATTRIBUTES}>|([a-zA-Z][a-zA-Z0-9]*+){_ATTRIBUTES}>{inside}</\1\s*>)"
-    return rf"<(?i:{tag})\s++(?i:{other}class)\s*+=\s*+{value}(?=[\s/>]){_ATTRIBUTES}>(?:{child})*+([^<]*)"
+    return rf"<(?i:{tag})\s++(?i:{other}class)\s*+=\s*+{value}(?=[\s/>]){_ATTRIBUTES}>"
 
 
-DESCRIPTION_PATTERN = _element("div", "game_description_snippet")
-REVIEW_PATTERN = _element("span", "nonresponsive_hidden responsive_reviewdesc")
-TAG_PATTERN = _element("a", "app_tag")
+# Tag name and class of the elements that are read.
+DESCRIPTION = ("div", "game_description_snippet")
+REVIEW = ("span", "nonresponsive_hidden responsive_reviewdesc")
+TAG = ("a", "app_tag")
 
 # A character reference, or the text up to the next one.
 _REFERENCE_OR_TEXT = r"&(?:#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);|[^&]+|&"
@@ -79,27 +79,56 @@ def visible_markup(html: Column) -> Column:
     return F.regexp_replace(html, _UNSEEN_OR_TAG, "$2")
 
 
-def element_texts(html: Column, pattern: str) -> Column:
-    """First direct text of every matching element, in page order, decoded and stripped."""
-    return F.transform(F.regexp_extract_all(html, F.lit(pattern), 2),
-                       lambda t: py_strip(decode_entities(t)))
+def _text_behind_children(content: Column) -> Column:
+    """First text outside child elements, given what follows a start tag.
+
+    '' if the element ends without one; NULL if ``content`` ends before either.
+    """
+    parts = F.regexp_extract_all(content, F.lit(rf"</?[a-zA-Z]{_ATTRIBUTES}>|[^<]+|<"), F.lit(0))
+
+    def step(state: Column, part: Column) -> Column:
+        inside, text = state["inside"], state["text"]  # the open child elements, innermost first
+        name = F.lower(F.regexp_extract(part, r"^</?([a-zA-Z][^\s/>]*)", 1))
+        place = F.array_position(inside, name).cast("int")
+        outer = F.slice(inside, place + 1, F.size(inside))
+        return (F.when(text.isNotNull() | name.isin(*_EMPTY_ELEMENTS), state)
+                .when(name == "", F.struct(inside.alias("inside"), F.when(F.size(inside) == 0, part).alias("text")))
+                .when(~part.startswith("</"), F.struct(F.concat(F.array(name), inside).alias("inside"), text.alias("text")))
+                .otherwise(F.struct(outer.alias("inside"), F.when(place == 0, "").alias("text"))))
+
+    start = F.struct(F.array().cast("array<string>").alias("inside"), F.lit(None).cast("string").alias("text"))
+    return F.aggregate(parts, start, step, lambda state: state["text"])
+
+
+def element_texts(html: Column, tag: str, css_class: str) -> Column:
+    """First direct text of every such element, in page order, decoded and stripped."""
+    contents = F.split(html, _opening(tag, css_class))  # behind each start tag, up to the next one
+
+    def text(content: Column, i: Column) -> Column:
+        # An element that holds another one of its kind goes on behind the next start tag.
+        rest = F.array_join(F.slice(contents, i + 2, F.size(contents)), f"<{tag}>")
+        found = F.when(content.rlike("^[^<]"), F.regexp_extract(content, "^[^<]+", 0)).otherwise(
+            F.coalesce(_text_behind_children(content), _text_behind_children(rest), F.lit("")))
+        return py_strip(decode_entities(found))
+
+    return F.transform(F.slice(contents, 2, F.size(contents)), text)
 
 
 def description(html: Column) -> Column:
     """Short description: first snippet div's text, stripped, CR and LF deleted; '' if none."""
-    texts = element_texts(html, DESCRIPTION_PATTERN)
+    texts = element_texts(html, *DESCRIPTION)
     first = F.get(texts, 0)
     return F.coalesce(F.translate(first, "\r\n", ""), F.lit(""))
 
 
 def tags(html: Column) -> Column:
     """User tags in page order, duplicates and case kept; [] if none."""
-    return F.coalesce(element_texts(html, TAG_PATTERN), F.array().cast("array<string>"))
+    return F.coalesce(element_texts(html, *TAG), F.array().cast("array<string>"))
 
 
 def review_numbers(html: Column) -> Column:
     """Per review span containing '%': its all-digit words after deleting ',' and '%'."""
-    spans = F.filter(element_texts(html, REVIEW_PATTERN), lambda s: F.instr(s, "%") > 0)
+    spans = F.filter(element_texts(html, *REVIEW), lambda s: F.instr(s, "%") > 0)
     return F.transform(
         spans,
         lambda s: F.filter(F.split(F.translate(s, ",%", ""), SPLIT_PATTERN),

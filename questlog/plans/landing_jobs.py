@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questlog.functions.timefmt import hour_start
-from questlog.operators import activity, ingest, responses
+from questlog.operators import activity, ingest, responses, unlocks
 from questlog.plans.context import Landing
 from questlog.sources.landed import SOURCES
 from questlog.sources.warehouse import Warehouse, default_warehouse_root
@@ -130,3 +130,13 @@ def hourly_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def play_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each account played between fetches of its library."""
     return activity.play_activity(Landing(spark, tables_dir).raw("raw_owned"))
+
+
+def achievement_rarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The share of each game's players who have unlocked each achievement."""
+    return unlocks.achievement_rarity(Landing(spark, tables_dir).raw("raw_achievements"))
+
+
+def achievement_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each person's years of achievements: how many, from which games, and the longest daily streak."""
+    return unlocks.achievement_years(Landing(spark, tables_dir).raw("raw_achievements"))

@@ -50,6 +50,17 @@ def test_tags_on_unusual_markup(spark):
         "Quoted >", "Open", "After", "Image", "", ""]
 
 
+def test_text_behind_nested_children(spark):
+    page = ('<a class="app_tag"><b><b>x</b></b> Tag</a><a class="app_tag"><i><b>x</b><br></i><B>y</b>Two<b>z</b></a>'
+            '<div class="game_description_snippet"><div><div>no</div>no</div> Yes </div>'
+            '<div class="game_description_snippet"><p>only a child</p></div> no'
+            '<span class="nonresponsive_hidden responsive_reviewdesc"><span class="nonresponsive_hidden responsive_reviewdesc">'
+            '- 70% of 8</span><span>x</span>- 80% of 1,200</span>')
+    assert one(spark, X.tags, page) == ["Tag", "Two"]
+    assert one(spark, X.description, page) == "Yes"
+    assert one(spark, X.review_numbers, page) == [["80", "1200"], ["70", "8"]]
+
+
 def test_long_pages_are_read(spark):
     page = '<div a="b" c=d>' * 20_000 + "<!--" + "x" * 500_000 + '--><a class="app_tag">' + "<b>y</b>" * 500 + "Tag</a>"
     assert one(spark, lambda c: X.tags(X.visible_markup(c)), page) == ["Tag"]
