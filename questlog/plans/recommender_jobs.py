@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questlog.operators import features, model
+from questlog.operators import features, ingest, model, suggest
 from questlog.plans.context import Landing
 from questlog.sources.warehouse import Warehouse, default_warehouse_root
 
@@ -131,3 +131,18 @@ def recommend_unrated_games(spark: SparkSession, tables_dir: str, warehouse_root
         "top_features": model.feature_importances(spark, s.fitted),
     })
     return store.read("recommendations", version)
+
+
+def recommend_new_games(spark: SparkSession, tables_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Per person who rated something, the 25 base games they would rate highest and neither have nor wish for.
+
+    Stored with the error on held-out ratings as one committed version.
+    """
+    land = Landing(spark, tables_dir, reuse_ingest=True)
+    ratings = land.latest_ratings.select("account_id", "igdb_id", "personal_rating").checkpoint()
+    games = suggest.numbered_labels(land.catalog_games).checkpoint()
+    had = land.attached.select("account_id", "igdb_id").unionByName(ratings.select("account_id", "igdb_id"))
+    suggestions = suggest.suggest(suggest.learn(ratings, games), ingest.base_games(land.raw("raw_catalog")), had)
+    store = Warehouse(spark, warehouse_root or default_warehouse_root(spark))
+    version, _ = store.commit({"new_games": suggestions, "new_game_error": suggest.held_out_error(ratings, games)})
+    return store.read("new_games", version)
