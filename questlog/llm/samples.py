@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Longer texts are not taken as training examples.
+#: Characters of a training example at most; of a longer text its beginning is learnt from.
 LONGEST_EXAMPLE = 20_000
+#: Parts that a label's documents are ranked in first, so that no task sorts a whole label.
+_PARTS = 256
 
 
 def held_out(doc_id: Column) -> Column:
@@ -21,8 +23,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> list[
     only the texts of the sample leave the scan.
     """
     known = labels.filter(F.col("label").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = known.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= per_class).drop("_rank")
-    rows = (docs.select("doc_id", "text").filter(F.length("text").between(1, LONGEST_EXAMPLE))
-            .join(F.broadcast(picked), "doc_id").select("label", "text", F.xxhash64("doc_id").alias("at")).collect())
-    return [(r["label"], r["text"]) for r in sorted(rows, key=lambda r: (str(r["label"]), r["at"], r["text"]))]
+    picked = known.withColumn("_at", F.xxhash64("doc_id"))
+    for parts in (["label", F.pmod("_at", F.lit(_PARTS))], ["label"]):
+        order = Window.partitionBy(*parts).orderBy("_at", "doc_id")
+        picked = picked.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= per_class)
+    rows = (docs.filter("text != ''").select("doc_id", F.substring("text", 1, LONGEST_EXAMPLE).alias("text"))
+            .join(F.broadcast(picked.select("doc_id", "label", "_at")), "doc_id").select("label", "text", "_at").collect())
+    return [(r["label"], r["text"]) for r in sorted(rows, key=lambda r: (str(r["label"]), r["_at"], r["text"]))]

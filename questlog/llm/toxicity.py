@@ -34,8 +34,12 @@ EXAMPLES = 2500
 _LANDMARKS = 128
 #: Forms of each positive piece with one more letter, and what they weigh together against the piece itself.
 _ALTERED, _ALTERED_WEIGHT = 8, 0.3
+#: What toxic texts with disguised insults weigh against the texts themselves when scores are fitted.
+_DISGUISED_WEIGHT = 0.1
 #: A text is judged by so many of its words, the most suspicious ones.
 _HIGHEST = 3
+#: A word's decision value is cut off here; a sure insult has to count for more than a word that merely resembles one.
+_LEAST, _MOST = -1.0, 4.0
 #: Words scored once and remembered by a task, at most; then it starts anew.
 _REMEMBERED = 300_000
 _NO_LETTERS = bytes(c for c in range(128) if not chr(c).isalpha() and not chr(c).isspace())
@@ -72,7 +76,16 @@ class ToxicityModel:
             self._known.update(zip(fresh, values.tolist()))
         known = self._known
         top = [heapq.nlargest(_HIGHEST, (known[w] for w in ws)) for ws in found]
-        return np.clip([t + [-1.0] * (_HIGHEST - len(t)) for t in top], -1.0, 1.0)
+        return np.clip([t + [_LEAST] * (_HIGHEST - len(t)) for t in top], _LEAST, _MOST)
+
+    def disguised(self, text: str, rng: np.random.Generator) -> str:
+        """The distinct words of a text that was judged before, the suspicious ones with one more letter inside."""
+        found = sorted(words(text))
+        for n, word in enumerate(found):
+            if len(word) > 1 and self._known.get(word, _LEAST) > 0:
+                at = rng.integers(1, len(word))
+                found[n] = word[:at] + bytes([rng.integers(97, 123)]) + word[at:]
+        return b" ".join(found).decode("utf-8", "ignore")
 
     def scores(self, texts: list[str]) -> np.ndarray:
         if self.pieces is None:
@@ -108,9 +121,12 @@ def train(examples: list[tuple[int, str]]) -> ToxicityModel:
         negative = list(dict.fromkeys(negative + hardest))
     model = string_kernel.fit(learnt, {p: clean[p] for p in negative}, landmarks)
     trained = ToxicityModel(model)
-    seen = {y: trained.highest(texts[y]) for y in (1, 0)}
-    y = np.r_[np.ones(len(seen[1])), -np.ones(len(seen[0]))]
-    trained.weights = string_kernel.fit_hinge(np.vstack([seen[1], seen[0]]), y, np.where(y > 0, (y > 0).sum(), (y < 0).sum()) ** -0.5)
+    seen = [trained.highest(texts[y]) for y in (1, 0)]
+    seen.append(trained.highest([trained.disguised(t, rng) for t in texts[1]]))
+    y = np.repeat([1.0, -1.0, 1.0], [len(s) for s in seen])
+    toxic_cost = len(seen[0]) ** -0.5
+    cost = np.repeat([toxic_cost, len(seen[1]) ** -0.5, toxic_cost * _DISGUISED_WEIGHT], [len(s) for s in seen])
+    trained.weights = string_kernel.fit_hinge(np.vstack(seen), y, cost)
     trained._known = {}
     return trained
 
