@@ -6,8 +6,9 @@ each side's completion, in segments that say whether the model is trained on
 them: what the assistant says is, everything else is masked.
 
 Turns are compared turn by turn and the first difference is a grouped minimum,
-so no conversation is collected for that. Rendered turns are then put together
-`TURNS_PER_ROW` at a time: a longer conversation gives several rows.
+so no conversation is collected for that. Rendered turns are then put together:
+a pair is one row, whatever numbers its turns have. Only a conversation of more
+than `TURNS_PER_ROW` turns gives several rows, so that no task holds it whole.
 
 Defined results for odd input: a NULL role is written `unknown`, a NULL text is
 empty, a NULL turn comes first; repeated rows count once; turns with the same
@@ -20,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from questlog.operators.positions import with_positions
+
 TURNS_PER_ROW = 4096
 _FIRST = -(2**62)
 
@@ -64,8 +67,9 @@ def format_pairs(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
                    F.max(F.size("chosen")).alias("n_chosen"), F.max(F.size("rejected")).alias("n_rejected"))
               .filter("n_chosen > 0 AND n_rejected > 0").select("conv_id", "split"))
     common = F.col("split").isNull() | (F.col("turn") < F.col("split"))
-    part = F.when(F.col("turn") < 0, 0).otherwise(F.floor(F.col("turn") / TURNS_PER_ROW)).cast("int")
-    return (turns.join(splits, "conv_id").groupBy("conv_id", part.alias("part"))
+    places = with_positions(turns.select("conv_id", "turn"), ["conv_id"], ["turn"])
+    part = F.floor(F.col("position") / TURNS_PER_ROW).cast("int")
+    return (turns.join(places, ["conv_id", "turn"]).join(splits, "conv_id").groupBy("conv_id", part.alias("part"))
             .agg(F.collect_list(F.when(common, _row("chosen"))).alias("prompt"),
                  F.collect_list(F.when(~common, _row("chosen"))).alias("chosen"),
                  F.collect_list(F.when(~common, _row("rejected"))).alias("rejected"))

@@ -19,8 +19,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from questlog.llm.storage import broadcast_if_small, read, staged
+from questlog.llm.storage import broadcast_if_small, read, shared_path, staged
 
 #: Bytes of text in a shard at most.
 MAX_BYTES = 64 * 1024 * 1024
@@ -74,15 +75,32 @@ def assign(keyed: DataFrame, buckets: DataFrame) -> DataFrame:
             .withColumn("shard", F.when(F.col("depth") > 0, bits).otherwise("")).drop("prefix", "_alone"))
 
 
-def write_shards(docs: DataFrame, path: str, max_bytes: int = MAX_BYTES) -> None:
-    """Write `docs` as Parquet, one folder `shard=<bits>` per shard."""
+def write_shards(docs: DataFrame, path: str, max_bytes: int = MAX_BYTES) -> DataFrame:
+    """Write `docs` as Parquet, one folder per shard, and return the written rows with their shard as last column.
+
+    That column is `shard`, the shard's bits behind an `s`; if `docs` has a
+    column of this name, underscores are put in front until it is new.
+    """
+    name, taken = "shard", {c.lower() for c in docs.columns}
+    while name in taken:
+        name = f"_{name}"
     buckets = directory(_keyed(docs), max_bytes)
-    marked = docs.withColumn("hash", F.xxhash64("doc_id", "text"))
-    (assign(marked, buckets).select(*docs.columns, F.concat(F.lit("s"), "shard").alias("shard"))
-     .repartition("shard").write.partitionBy("shard").parquet(path))
+    marked = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("hash"))
+    (assign(marked, buckets).select("row.*", F.concat(F.lit("s"), "shard").alias(name))
+     .repartition(max(1, buckets.count()), name).write.partitionBy(name).parquet(path))
+    written = T.StructType([*docs.schema.fields, T.StructField(name, T.StringType())])
+    return docs.sparkSession.read.schema(written).parquet(path)
+
+
+def described(shards: DataFrame, max_bytes: int = MAX_BYTES) -> DataFrame:
+    """doc_id, shard, depth, bytes, shard_bytes and fits of every row that `write_shards` has written."""
+    rows = shards.select("doc_id", F.expr(f"substring(`{shards.columns[-1]}`, 2)").alias("shard"),
+                         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("bytes"))
+    sums = rows.groupBy("shard").agg(F.sum("bytes").alias("shard_bytes"))
+    return rows.join(sums, "shard").select("doc_id", "shard", F.length("shard").alias("depth"), "bytes", "shard_bytes",
+                                           (F.col("shard_bytes") <= max_bytes).alias("fits"))
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Assign every document to a shard of at most 64 MiB of text."""
-    keyed = _keyed(read(spark, tables_dir, "documents"))
-    return assign(keyed, directory(keyed)).select("doc_id", "shard", "depth", "bytes", "shard_bytes", "fits")
+    """Write every document into a shard of at most 64 MiB of text, and report from the written files who is where."""
+    return described(write_shards(read(spark, tables_dir, "documents"), shared_path(spark, "shards")))

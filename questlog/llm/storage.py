@@ -15,19 +15,23 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def shared_path(spark: SparkSession, kind: str) -> str:
+    """A new path in the session's `spark.checkpoint.dir`."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return f"{folder.rstrip('/')}/{kind}-{uuid.uuid4()}"
+
+
 def staged(df: DataFrame) -> DataFrame:
     """Write `df` once to the shared checkpoint folder and read it from there.
 
     Later steps then read it instead of computing it again, also after an
-    executor is lost. The folder is the session's `spark.checkpoint.dir`.
+    executor is lost.
     """
-    spark = df.sparkSession
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    path = f"{folder.rstrip('/')}/staged-{uuid.uuid4()}"
+    path = shared_path(df.sparkSession, "staged")
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:

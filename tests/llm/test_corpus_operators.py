@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from questlog.llm import (byte_bpe, language_id, mixing, nearest_neighbours, preferences, sharding, storage,
+from questlog.llm import (byte_bpe, language_id, mixing, nearest_neighbours, preferences, samples, sharding, storage,
                           string_kernel, toxicity)
 from tests.llm.rows import documents, no_documents, odd_texts
 
@@ -48,10 +49,18 @@ def test_shards_fit_and_cover_all_documents(spark, tmp_path):
     for r in rows:
         assert held[r.shard] == r.shard_bytes and (r.shard_bytes <= 6000) == r.fits
         assert r.fits or r.shard_bytes == r.bytes  # only a document that is too long alone
-    sharding.write_shards(docs, f"{tmp_path}/shards", 6000)
-    assert spark.read.parquet(f"{tmp_path}/shards").count() == len(rows)
-    empty = sharding._keyed(no_documents(spark))
-    assert sharding.assign(empty, sharding.directory(empty)).count() == 0
+    shards = sharding.write_shards(docs, f"{tmp_path}/shards", 6000)
+    assert sorted(map(repr, shards.select(*docs.columns).collect())) == sorted(map(repr, docs.collect()))
+    columns = ["doc_id", "shard", "depth", "bytes", "shard_bytes", "fits"]
+    assert sorted(sharding.described(shards, 6000).collect()) == sorted(tuple(r[c] for c in columns) for r in rows)
+    assert sharding.described(sharding.write_shards(no_documents(spark), f"{tmp_path}/none")).count() == 0
+
+
+def test_shards_keep_columns_named_like_their_own(spark, tmp_path):
+    docs = documents(spark, odd_texts()).selectExpr("*", "doc_id AS hash", "'d' AS depth", "'p' AS prefix", "'x' AS Shard")
+    shards = sharding.write_shards(docs, f"{tmp_path}/shards", 6000)
+    assert shards.columns == [*docs.columns, "_shard"]
+    assert sorted(map(repr, shards.drop("_shard").collect())) == sorted(map(repr, docs.collect()))
 
 
 def test_languages_are_told_apart(spark):
@@ -70,6 +79,28 @@ def test_languages_are_told_apart(spark):
     assert [r.text for r in language_id.keep_identified(unnamed).collect()] == ["Wörter"]
 
 
+def test_a_language_of_long_documents_only_is_learnt(spark):
+    texts = ["kurz", "", None, "lang " * 10_000, "lang " * 9_000, "court", "bref"]
+    langs = ["de", "de", "de", "nl", "nl", "fr", "fr"]
+    ids = [i for i in range(60) if zlib.crc32(str(i).encode()) % 5][: len(texts)]
+    docs = spark.createDataFrame(list(zip(ids, texts, langs)), "doc_id long, text string, lang string")
+    found = samples.labelled_sample(docs, docs.selectExpr("doc_id", "lang AS label"), 2)
+    assert {label for label, _ in found} >= {"nl", "fr"}
+    assert [len(t) for label, t in found if label == "nl"] == [samples.LONGEST_EXAMPLE] * 2
+    everything = samples.labelled_sample(docs, docs.selectExpr("doc_id", "lang AS label"), 1)
+    assert len(everything) <= 3 and set(everything) <= set(found)  # a smaller sample is the start of a larger one
+
+
+def test_words_that_merely_resemble_insults_are_told_from_them():
+    rng = random.Random(8)
+    syllables = ["lo", "ser", "mo", "ron", "ta", "ni", "ke", "los", "mor", "na"]
+    plain = lambda n: " ".join("".join(rng.choices(syllables, k=rng.randint(1, 3))) for _ in range(n))
+    clean = [t for t in (plain(rng.choice([20, 200])) for _ in range(600)) if not {"loser", "moron"} & set(t.split())]
+    toxic = [f"{plain(20)} {rng.choice(['scumbag', 'pathetic'])} {plain(20)} worthless" for _ in range(60)]
+    model = toxicity.train([(0, t) for t in clean[:300]] + [(1, t) for t in toxic[:40]])
+    assert (model.scores(clean[300:]) >= 0.5).mean() < 0.02 and (model.scores(toxic[40:]) >= 0.5).all()
+
+
 def test_insults_with_gaps_are_found():
     rng = random.Random(4)
     plain = lambda: " ".join("".join(rng.choices(["tha", "ren", "ol", "is", "be"], k=2)) for _ in range(30))
@@ -175,6 +206,18 @@ def test_preferences_share_one_prompt(spark):
     assert preferences.format_pairs(chosen.limit(0), rejected).count() == 0
 
 
+def test_a_pair_is_one_row_whatever_its_turn_numbers(spark, monkeypatch):
+    schema = "conv_id long, turn long, role string, text string"
+    sides = [spark.createDataFrame([(1, 4095, "user", "q"), (1, 4096, "assistant", answer), (1, 10**12, "user", "bye"),
+                                    (2, -5, "user", "q"), (2, 7, "assistant", answer)], schema) for answer in "ab"]
+    rows = preferences.format_pairs(*sides).orderBy("conv_id").collect()
+    assert [(r.conv_id, r.part, r.prompt) for r in rows] == [(1, 0, "<|user|>\nq<|end|>\n"), (2, 0, "<|user|>\nq<|end|>\n")]
+    assert rows[0].chosen[1].text == "a<|end|>\n" and rows[0].rejected[1].text == "b<|end|>\n"
+    monkeypatch.setattr(preferences, "TURNS_PER_ROW", 2)
+    parts = preferences.format_pairs(*sides).orderBy("conv_id", "part").collect()
+    assert [(r.conv_id, r.part, len(r.chosen)) for r in parts] == [(1, 0, 2), (1, 1, 2), (2, 0, 2)]
+
+
 def test_pipeline_stages_keep_columns_and_texts(spark, sf001):
     docs = storage.read(spark, sf001, "documents")
     for name, stage in corpus_pipeline.STAGES[:-1]:
