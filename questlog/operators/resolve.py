@@ -215,3 +215,25 @@ def ambiguous_store_links(url_matches: DataFrame, store_resolved: DataFrame) ->
              .agg(F.count("*").alias("n_links"), F.count_distinct("igdb_id").alias("n_games"))
              .filter(F.col("n_games") >= 2))
     return multi.join(store_resolved.select("steam_appid", "igdb_id"), "steam_appid", "left")
+
+
+def known_store_titles(store_games: DataFrame, store_resolved: DataFrame) -> DataFrame:
+    """Store apps whose catalog game is known from links, each once, with one title (the smallest; NULL without any)."""
+    titles = store_games.groupBy("steam_appid").agg(F.min("title").alias("title"))
+    return store_resolved.filter("igdb_id != 0").select("steam_appid", "igdb_id").join(titles, "steam_appid", "left")
+
+
+def title_match_accuracy(known: DataFrame, title_resolved: DataFrame) -> DataFrame:
+    """How many titles are matched, and how many of them rightly, at each score that a match has.
+
+    ``known`` has igdb_id and title, ``title_resolved`` the game and score found by title. The rows are
+    counted per score first, so only 101 scores at most are ever added up.
+    """
+    found = title_resolved.select("title", F.col("igdb_id").alias("found_id"), "score")
+    at_score = (known.join(found, "title", "left").groupBy(F.col("score").alias("min_score"))
+                .agg(F.count("*").alias("n"), F.count(F.when(F.col("found_id") == F.col("igdb_id"), True)).alias("right")))
+    at_least = Window.orderBy(F.col("min_score").desc_nulls_last())
+    totals = at_score.select("min_score", F.sum("n").over(Window.partitionBy()).alias("n_cases"),
+                             F.sum("n").over(at_least).alias("n_matched"), F.sum("right").over(at_least).alias("n_correct"))
+    return totals.filter(F.col("min_score").isNotNull()).select(
+        "*", (F.col("n_correct") / F.col("n_matched")).alias("precision"), (F.col("n_correct") / F.col("n_cases")).alias("recall"))

@@ -76,3 +76,12 @@ def crosswalk_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resolution_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many store apps and console titles were matched to the catalog."""
     return reports.resolution_coverage(Landing(spark, tables_dir).attached)
+
+
+def title_match_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often title matching finds the right game at each minimum score, tried on store apps known from links."""
+    land = Landing(spark, tables_dir, reuse_ingest=True)
+    known = resolve.known_store_titles(land.store_games, land.store_resolved).checkpoint()
+    titles = resolve.console_titles_distinct(known)
+    scored = resolve.score_title_pairs(resolve.match_by_title(titles, land.catalog_games))
+    return resolve.title_match_accuracy(known, resolve.resolve_console_titles(titles, scored))

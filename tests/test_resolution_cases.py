@@ -103,3 +103,21 @@ def test_refresh_writes_five_tables_and_is_repeatable(spark, sf001, tmp_path):
     second = {r["table_name"]: r["n_rows"] for r in table_jobs.refresh_warehouse(spark, sf001, root).collect()}
     assert set(first) == set(table_jobs.TABLES) and first == second
     assert all(n > 0 for n in first.values())
+
+
+def test_title_matching_is_measured_on_linked_apps(spark, tmp_path):
+    # Made-up store apps: an exact name, a twin of the same name, a near name, one nothing resembles, one without a link.
+    apps = {10: "Star Forge", 20: "Moon Base", 30: "Moon Bases", 40: "Zzz", 50: "Star Forge"}
+    games = {1: "Star Forge", 2: "Moon Base", 3: "Moon Base", 4: "Moon Trip", 5: "Quiet Sea"}
+    links = {10: 1, 20: 3, 30: 4, 40: 5}
+    body = js({"response": {"games": [{"appid": a, "name": n, "playtime_forever": 1} for a, n in apps.items()]}})
+    folder = write_tables(spark, str(tmp_path), {
+        "raw_owned": [(A, 200, at(0), body), (A + 1, 200, at(0), body)],
+        "websites": [(i, game, f"{STORE}{app}", 13) for i, (app, game) in enumerate(links.items())],
+        "raw_catalog": [(i, 200, at(0), js({"id": i, "name": n, "category": 0})) for i, n in games.items()]})
+    rows = identity_jobs.title_match_accuracy(spark, folder).orderBy("min_score").collect()
+    # 'Moon Base' finds game 2, not its twin 3. 'Moon Bases' shares one word with three names; its best is 'Moon Base'
+    # at 2 * 9 / 19 = 95, a wrong one. 'Zzz' finds nothing.
+    assert [tuple(r) for r in rows] == [(95, 4, 3, 1, 1 / 3, 1 / 4), (100, 4, 2, 1, 1 / 2, 1 / 4)]
+    nothing = write_tables(spark, f"{tmp_path}/empty", {})
+    assert identity_jobs.title_match_accuracy(spark, nothing).count() == 0
