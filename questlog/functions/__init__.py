@@ -1 +1 @@
-"""Column expressions built from Spark's built-in functions (parsing, rounding, similarity)."""
+"""Column expressions for parsing, rounding and similarity."""

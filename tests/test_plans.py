@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from questlog.operators import resolve
+from questlog.operators.similar import similar_games
 from questlog.plans import identity_jobs, report_jobs
 from questlog.plans.context import Landing
 
@@ -27,3 +28,10 @@ def test_no_cross_products(spark, sf001, make):
 def test_reports_read_no_store_pages(spark, sf001, report):
     plan = physical_plan(report(spark, sf001))
     assert "raw_achievements.parquet" in plan and "raw_store_pages.parquet" not in plan
+
+
+def test_games_and_titles_are_not_paired_by_joins(spark):
+    catalog = spark.createDataFrame([(1, "A b", ["x"]), (2, "A c", ["x", "y"])], "igdb_id long, name string, genres array<string>")
+    catalog = catalog.selectExpr("*", "genres AS themes", "genres AS keywords")
+    assert "Join" not in physical_plan(similar_games(catalog))
+    assert "Join" not in physical_plan(resolve.match_by_title(catalog.selectExpr("name AS title"), catalog))
