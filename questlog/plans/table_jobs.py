@@ -57,7 +57,7 @@ TABLE_SOURCES = {
 
 def quarantine_tables(land: Landing, sources: list[str]) -> dict[str, DataFrame]:
     """The rejects table of each source, one stored table per source (``rejected_<source>``)."""
-    return {f"rejected_{name}": responses.rejected_responses(responses.envelope(land.raw(name), name))
+    return {f"rejected_{name}": responses.rejected_responses(responses.envelope(land.landed(name), name))
             for name in sources}
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import types as T
 
 from questlog.functions.text import decode_entities
 from questlog.functions.timefmt import duration_minutes
+from questlog.operators import ingest, responses
 from questlog.operators.components import connected_components
-from questlog.sources.landed import is_json
+from questlog.sources.landed import is_json, with_json
 from questlog.streaming.store import BucketedTable, latest_per_key
 
 SCHEMA = T.StructType().add("k", "long").add("v", "string").add("fetched_at", "long")
@@ -64,3 +65,22 @@ def test_text_after_a_value_is_not_accepted(spark):
     assert {r.t: r.ok for r in found} == texts
     durations = spark.createDataFrame([("PT1H",), ("PT1H\n",)], "t string").select(duration_minutes(F.col("t")).alias("m"))
     assert [r.m for r in durations.collect()] == [60.0, None]
+
+
+def test_json_read_once_equals_the_check_and_the_reading(spark):
+    """Made-up bodies, some broken on purpose: text after the value, closing brackets too early, other types."""
+    body = '{"a":{"n":1}}'
+    texts = [body, f" {body}\n", f"{body} x", f"{body}}}", f"{body}]", f"{body},2", f"{body}],[{{}}", f"{body}]] x", f"[{body}]",
+             f'{body}],[{{"_questlog_end_of_text":true}}]] x', body[:-1], '{"a":{"n":"x"}}', '{"a":3}', '"x"', "1", "[]", "{}", "", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    found = with_json(rows, "t", "a struct<n: int>").select("i", "is_json", "json.a")
+    expected = rows.select("i", is_json("t"), F.when(is_json("t"), F.from_json("t", "a struct<n: int>")["a"]))
+    assert sorted(found.collect()) == sorted(expected.collect())
+
+
+def test_parsed_achievements_stand_in_for_landed_ones(spark, sf001):
+    raw = spark.read.parquet(f"{sf001}/raw_achievements.parquet")
+    parsed = ingest.parsed_achievements(raw)
+    assert "body" not in parsed.columns
+    for use in (lambda rows: responses.envelope(rows, "raw_achievements"), lambda rows: ingest.counted(rows, "raw_achievements")):
+        assert use(parsed).exceptAll(use(raw)).isEmpty() and use(raw).exceptAll(use(parsed)).isEmpty()
