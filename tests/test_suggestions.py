@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,3 +75,11 @@ def test_new_games_of_all_accounts(spark, sf001, tmp_path):
     error = recommender_jobs.Warehouse(spark, str(tmp_path)).read("new_game_error").first()
     assert error.mae < error.baseline_mae
     assert found.filter(F.col("pred").isNull() | F.isnan("pred")).count() == 0
+
+
+def test_equally_liked_games_at_the_last_place_go_by_id():
+    """Made-up games of three standings: only the best ones are sorted, with all that tie for the last place."""
+    people = [{"account_id": 1, "level": 0.0, "tastes": np.zeros(1), "had": [3]}]
+    games = [{"igdb_id": i, "labels": [], "standing": float(i % 3)} for i in reversed(range(30))]
+    best = suggest._best_of_block(5.0, 12)(pd.DataFrame({"people": [people], "games": [games]}))
+    assert best["igdb_id"].tolist() == [*range(2, 30, 3), 1, 4]
