@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from questlog.functions import text as X
-from questlog.operators import resolve
+from questlog.operators import alike, resolve
 from questlog.plans.context import Landing
 
 
@@ -41,3 +41,7 @@ def test_names_of_many_frequent_words(spark):
     got = {tuple(r) for r in resolve.match_by_title(titles, catalog, limit=3, frequent_over=1).collect()}
     assert got == {tuple(r) for r in all_pairs_top(titles, catalog, 3).collect()}
     assert (words, 1, words, 30, 1) in got
+
+
+def test_a_block_of_titles_finds_a_bounded_number_of_candidates():
+    assert alike.ASKED_PER_BLOCK * resolve.MAX_CANDIDATES <= 1_000_000
