@@ -34,7 +34,7 @@ def normalize_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def label_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct platform and tag labels with their feature positions."""
-    return Landing(spark, tables_dir).vocabulary
+    return features.label_vocabulary(features.fill_defaults(Landing(spark, tables_dir).game_rows))
 
 
 def multi_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def fit_and_score(spark: SparkSession, tables_dir: str,
     """
     land = land or Landing(spark, tables_dir, reuse_ingest=True)
     rows = land.deduped.withColumn("split", features.learning_split()).checkpoint()
-    vocab = model.vocabulary_lists(land.vocabulary)
+    vocab = model.vocabulary_lists(features.label_vocabulary(rows))
     train = rows.filter(F.col("split") == "train")
     fitted = model.fit(train, vocab, settings)
     scored = model.predict(fitted, rows.filter(F.col("split").isin("validation", "unrated")))

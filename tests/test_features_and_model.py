@@ -40,6 +40,13 @@ def test_multi_hot_and_vocabulary(spark):
     assert sorted(vocab) == [("tags", "a", 0), ("tags", "b", 1)]
 
 
+def test_vocabulary_cleans_each_spelling_once(spark):
+    games = spark.createDataFrame([(["PC (Windows)"], ["RPG", "a/b"]), (["PC Windows"], ["rpg", None]), (None, [])],
+                                  "platforms array<string>, tags array<string>")
+    vocab = {(r["column_name"], r["label"], r["position"]) for r in features.label_vocabulary(games).collect()}
+    assert vocab == {("platforms", "pc windows", 0), ("tags", None, 0), ("tags", "a b", 1), ("tags", "rpg", 2)}
+
+
 def test_split_labeled_and_seeded_split(spark):
     games = spark.createDataFrame([(1, i, float(i % 3) if i % 4 else None) for i in range(400)],
                                   "account_id bigint, igdb_id bigint, personal_rating double")
