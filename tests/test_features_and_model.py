@@ -40,6 +40,16 @@ def test_multi_hot_and_vocabulary(spark):
     assert sorted(vocab) == [("tags", "a", 0), ("tags", "b", 1)]
 
 
+def test_features_are_named_after_rows_of_a_game_met(spark):
+    clean = spark.createDataFrame([(1, 1, ["a"], ["b", None]), (1, 1, ["a", None], ["c"]), (None, 1, None, ["b"]), (None, 1, [], ["b"])],
+                                  "account_id bigint, igdb_id bigint, platforms array<string>, tags array<string>")
+    encoded = features.multi_hot_encode(clean)
+    got = [(r["account_id"], r["feature"]) for r in encoded.collect()]
+    assert len(got) == 5 and set(got) == {(1, "platforms_a"), (1, "tags_b"), (1, "tags_c"), (1, None), (None, "tags_b")}
+    plan = encoded._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Aggregate")  # one row per game is shuffled, not one per label
+
+
 def test_vocabulary_cleans_each_spelling_once(spark):
     games = spark.createDataFrame([(["PC (Windows)"], ["RPG", "a/b"]), (["PC Windows"], ["rpg", None]), (None, [])],
                                   "platforms array<string>, tags array<string>")
