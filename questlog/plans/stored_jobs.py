@@ -121,7 +121,7 @@ def merge_landed(spark: SparkSession, tables_dir: str, landed: dict[str, DataFra
     """
     store = Warehouse(spark, stored_tables_root(spark, tables_dir, warehouse_root))
     version = new_version()
-    landed = {**landed, "raw_achievements": ingest.parsed_achievements(landed["raw_achievements"]).checkpoint()}
+    landed = {**landed, "raw_achievements": ingest.stored_achievements(landed["raw_achievements"])}
     parsed, log = {}, responses.all_envelopes(landed)
     for name, source in SOURCES.items():
         rows = ingest.counted(landed[name], name)

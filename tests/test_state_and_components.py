@@ -84,3 +84,20 @@ def test_parsed_achievements_stand_in_for_landed_ones(spark, sf001):
     assert "body" not in parsed.columns
     for use in (lambda rows: responses.envelope(rows, "raw_achievements"), lambda rows: ingest.counted(rows, "raw_achievements")):
         assert use(parsed).exceptAll(use(raw)).isEmpty() and use(raw).exceptAll(use(parsed)).isEmpty()
+
+
+def test_achievements_are_read_in_small_splits(spark, tmp_path):
+    """Nine small files count as 4 MB each: 36 MB make one split of the usual size, and three small ones."""
+    body = '{"playerstats":{"success":true,"achievements":[{"achieved":1},{"achieved":0}]}}'
+    rows = spark.range(9).selectExpr("id AS account_id", "id AS steam_appid", "200 AS status",
+                                     "timestamp'2026-01-01' AS fetched_at", f"'{body}' AS body")
+    rows.repartitionByRange(9, "account_id").write.parquet(f"{tmp_path}/landed")
+    usual, splits = spark.conf.get("spark.sql.files.maxPartitionBytes"), "spark.sql.files.minPartitionNum"
+    spark.conf.set(splits, "1")
+    try:
+        landed = spark.read.parquet(f"{tmp_path}/landed")
+        assert ingest.stored_achievements(landed).rdd.getNumPartitions() == 3
+        assert landed.rdd.getNumPartitions() == 1
+    finally:
+        spark.conf.unset(splits)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == usual
