@@ -57,6 +57,15 @@ def test_vocabulary_cleans_each_spelling_once(spark):
     assert vocab == {("platforms", "pc windows", 0), ("tags", None, 0), ("tags", "a b", 1), ("tags", "rpg", 2)}
 
 
+def test_lists_that_rows_share_are_taken_apart_once(spark):
+    games = spark.createDataFrame([(["PC"], ["RPG", "Puzzle"]), (["PC"], ["RPG", "Puzzle"]), (None, [])],
+                                  "platforms array<string>, tags array<string>")
+    spellings = features.label_spellings(games)
+    assert sorted(map(tuple, spellings.collect())) == [("platforms", "PC"), ("tags", "Puzzle"), ("tags", "RPG")]
+    plan = spellings._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan[plan.index("explode("):plan.index("inline(")]
+
+
 def test_split_labeled_and_seeded_split(spark):
     games = spark.createDataFrame([(1, i, float(i % 3) if i % 4 else None) for i in range(400)],
                                   "account_id bigint, igdb_id bigint, personal_rating double")
