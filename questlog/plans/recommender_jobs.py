@@ -71,13 +71,28 @@ def split_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @dataclass
 class Scored:
+    """The fitted model and its learning rows; only the rows asked for are predicted."""
+
     fitted: model.FittedModel
-    train: DataFrame
-    validation: DataFrame
-    unrated: DataFrame
+    rows: DataFrame
     n_train: int
     n_validation: int
 
+    def predicted(self, *splits: str) -> DataFrame:
+        return model.predict(self.fitted, self.rows.filter(F.col("split").isin(*splits)))
+
+    @property
+    def train(self) -> DataFrame:
+        return self.rows.filter(F.col("split") == "train")
+
+    @property
+    def validation(self) -> DataFrame:
+        return self.predicted("validation")
+
+    @property
+    def unrated(self) -> DataFrame:
+        return self.predicted("unrated")
+
 
 def fit_and_score(spark: SparkSession, tables_dir: str,
                   settings: model.ModelSettings = model.ModelSettings(), land: Landing | None = None) -> Scored:
@@ -85,16 +100,15 @@ def fit_and_score(spark: SparkSession, tables_dir: str,
 
     The learning rows are checkpointed once: the boosted trees read them
     many times, and the checkpoint also cuts the long lineage behind them.
+    Descriptions tell repeated rows apart, but no model reads them.
     """
     land = land or Landing(spark, tables_dir, reuse_ingest=True)
-    rows = land.deduped.withColumn("split", features.learning_split()).checkpoint()
+    distinct = features.dedupe_games(features.fill_defaults(land.game_rows))
+    rows = distinct.withColumn("split", features.learning_split()).drop("description").checkpoint()
     vocab = model.vocabulary_lists(features.label_vocabulary(rows))
-    train = rows.filter(F.col("split") == "train")
-    fitted = model.fit(train, vocab, settings)
-    scored = model.predict(fitted, rows.filter(F.col("split").isin("validation", "unrated")))
+    fitted = model.fit(rows.filter(F.col("split") == "train"), vocab, settings)
     counts = {r["split"]: r["count"] for r in rows.groupBy("split").count().collect()}
-    return Scored(fitted, train, scored.filter(F.col("split") == "validation"),
-                  scored.filter(F.col("split") == "unrated"), counts.get("train", 0), counts.get("validation", 0))
+    return Scored(fitted, rows, counts.get("train", 0), counts.get("validation", 0))
 
 
 def predict_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -110,6 +110,15 @@ def scored(spark, sf001):
     return recommender_jobs.fit_and_score(spark, sf001)
 
 
+def test_only_the_rows_asked_for_are_predicted(scored):
+    """The choice of rows stands before the feature vectors in the plan, and descriptions are not kept for them."""
+    plan = scored.validation.select("pred")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Filter" in plan and "UDF" not in plan[plan.rindex("Filter"):] and plan.count("Filter") == 1
+    assert "description" not in scored.rows.columns
+    both = scored.predicted("validation", "unrated").groupBy("split").count().collect()
+    assert {r["split"]: r["count"] for r in both} == {"validation": scored.n_validation, "unrated": scored.unrated.count()}
+
+
 def test_recommender_laws(spark, sf001, scored):
     recs = model.top_recommendations(scored.unrated, recommender_jobs.build_games_data(spark, sf001)
                                      .select("account_id", "igdb_id", "title")).collect()
