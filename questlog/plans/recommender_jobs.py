@@ -113,8 +113,8 @@ def fit_and_score(spark: SparkSession, tables_dir: str,
 
 def predict_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted rating of every validation and unrated game row."""
-    s = fit_and_score(spark, tables_dir)
-    return s.validation.unionByName(s.unrated).select("account_id", "igdb_id", "split", "pred")
+    scored = fit_and_score(spark, tables_dir).predicted("validation", "unrated")
+    return scored.select("account_id", "igdb_id", "split", "pred")
 
 
 def validation_mae(spark: SparkSession, tables_dir: str) -> DataFrame:
