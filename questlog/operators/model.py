@@ -102,8 +102,11 @@ def mae_summary(scored_validation: DataFrame, train: DataFrame, n_train: int, n_
 
 
 def top_recommendations(scored_unrated: DataFrame, titles: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Per account, its unrated games by predicted rating (ties to lower igdb_id), ranks 1..k."""
+    """Per account, its unrated games by predicted rating (ties to lower igdb_id), ranks 1..k.
+
+    ``titles`` are those of games, or of each account's games if it has an account_id.
+    """
     rank = F.row_number().over(Window.partitionBy("account_id").orderBy(F.col("pred").desc(), F.col("igdb_id").asc()))
     top = scored_unrated.withColumn("rank", rank.cast("int")).filter(F.col("rank") <= k)
-    return (top.join(titles, ["account_id", "igdb_id"], "left")
+    return (top.join(titles, [c for c in ("account_id", "igdb_id") if c in titles.columns], "left")
             .select("account_id", "rank", "igdb_id", "title", "pred"))

@@ -136,7 +136,7 @@ def recommend_unrated_games(spark: SparkSession, tables_dir: str, warehouse_root
     """
     land = Landing(spark, tables_dir, reuse_ingest=True)
     s = fit_and_score(spark, tables_dir, land=land)
-    titles = land.games_data.select("account_id", "igdb_id", "title")
+    titles = land.igdb_data.select("igdb_id", F.col("name").alias("title"))
     recs = model.top_recommendations(s.unrated, titles)
     store = Warehouse(spark, warehouse_root or default_warehouse_root(spark))
     version, _ = store.commit({
